@@ -110,3 +110,22 @@ class AppendOnlyTable:
     @classmethod
     def over(cls, append_path: str, base_paths: Sequence[str] = (), schema: T.StructType | None = None):
         return cls(append_path=append_path, base_paths=tuple(base_paths), schema=schema)
+
+
+class SchemaConflict(ValueError):
+    """An append would change the type of a column the table already has."""
+
+
+def append_evolving(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Append ``df`` to the table at ``path``; new columns are accepted, type changes refused.
+
+    Earlier files are never rewritten; readers use ``mergeSchema`` so older
+    rows read new columns as NULL.  A refused append writes nothing.
+    """
+    if has_data_files(spark, path):
+        existing = {f.name: f.dataType for f in scan_parquet(spark, path, merge_schema=True).schema.fields}
+        changed = [f.name for f in df.schema.fields if f.name in existing and existing[f.name] != f.dataType]
+        if changed:
+            raise SchemaConflict(f"append would change the type of {', '.join(changed)}")
+    df.write.mode("append").parquet(path)
+    return path
