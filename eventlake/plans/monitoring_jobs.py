@@ -48,7 +48,7 @@ LAG_SUM_SQL = f"""
 WITH {_grid_sql("metric = 'kafka_consumergroup_lag'", 5)},
 iv AS (SELECT metric, series, tick, any_value(labels['consumergroup']) AS consumergroup,
               arg_max(value, (ts, value)) AS value FROM inr GROUP BY metric, series, tick)
-SELECT consumergroup, tick, sum(value) AS lag, CAST(count(*) AS BIGINT) AS series_count FROM iv GROUP BY ALL
+SELECT consumergroup, tick, sum(value) AS lag, CAST(count(*) AS BIGINT) AS series_count FROM iv GROUP BY 1, 2
 """
 
 MEAN_BATCH_TIME_SQL = f"""

@@ -92,7 +92,7 @@ SELECT time_bucket(INTERVAL 1 MINUTE, event_time, TIMESTAMPTZ '1970-01-01 00:00:
        time_bucket(INTERVAL 1 MINUTE, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 1 MINUTE AS window_end,
        event_type, CAST(count(*) AS BIGINT) AS count
 FROM silver_events WHERE event_time IS NOT NULL
-GROUP BY ALL
+GROUP BY 1, 2, 3
 """
 
 TOP_USERS_SQL = """

@@ -64,7 +64,7 @@ SELECT date_trunc('hour', broker_timestamp) AS hour, CAST(count(*) AS BIGINT) AS
        CAST(count(ts) AS BIGINT) AS with_event_time,
        CAST(count_if(make_timestamp(ts * 1000) < broker_timestamp - INTERVAL 10 MINUTE) AS BIGINT) AS late_10m,
        CAST(count_if(make_timestamp(ts * 1000) > broker_timestamp) AS BIGINT) AS ahead
-FROM ({PARSED_TOPIC_SQL}) GROUP BY ALL
+FROM ({PARSED_TOPIC_SQL}) GROUP BY 1
 """
 
 REDELIVERY_SQL = f"""
@@ -95,7 +95,7 @@ WINDOW_RECONCILIATION_SQL = f"""
 SELECT time_bucket(INTERVAL 1 MINUTE, make_timestamp(ts * 1000)) AS window_start, event_type,
        CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT event_id) AS BIGINT) AS events,
        CAST(count(*) - count(DISTINCT event_id) AS BIGINT) AS overcount
-FROM ({PARSED_TOPIC_SQL}) WHERE ts IS NOT NULL GROUP BY ALL
+FROM ({PARSED_TOPIC_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
 
