@@ -13,7 +13,7 @@ from eventlake.config import new_work_dir
 from eventlake.contract import USER_ACTIVITY_VIEW
 from eventlake.operators import features
 from eventlake.plans.common import FEATURE_REQUESTS, ONLINE_FEATURES, SILVER, load
-from eventlake.sources.tables import materialize_table, read_table
+from eventlake.sources.tables import materialize_table, read_table, write_small_text
 
 SNAPSHOT_END = datetime(2024, 3, 4, tzinfo=timezone.utc)
 INCREMENT_END = datetime(2024, 3, 6, tzinfo=timezone.utc)
@@ -98,8 +98,7 @@ def latest_features_in_range(spark: SparkSession, base_dir: str, end: datetime =
 def write_snapshot(spark: SparkSession, snapshot: DataFrame, folder: str, end: datetime) -> DataFrame:
     """Write a snapshot to a new folder, record its end beside it, and return it as stored."""
     path = materialize_table(snapshot, f"{folder}/snapshot")
-    marker = spark.createDataFrame([(json.dumps({"end": end.isoformat()}),)], "state string")
-    marker.coalesce(1).write.mode("errorifexists").text(f"{folder}/_materialized_until")
+    write_small_text(spark, f"{folder}/_materialized_until.json", json.dumps({"end": end.isoformat()}))
     return read_table(spark, path)
 
 

@@ -62,6 +62,23 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write one small text file (a marker or state record) through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    return path
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    return "\n".join(r[0] for r in spark.read.text(path).collect())
+
+
 def materialize_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Create or fully replace the table at ``path`` with ``df``."""
     df.write.format(fmt).mode("overwrite").save(path)
