@@ -48,29 +48,46 @@ def event_time_from_millis(millis: Column | str = "timestamp") -> Column:
     return F.when(F.abs(col) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(col))
 
 
-def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                   object_flag: str | None = None) -> DataFrame:
     """Parse topic ``value`` payloads into the five event fields plus ``event_time``.
 
-    A value that is not one JSON object yields NULL fields.  ``malformed``
-    marks a non-empty value that is not one JSON object, a ``timestamp`` that
-    is not a JSON integer, or ``metadata`` that is not an object.  Unknown
-    fields are ignored; numbers in text fields keep their text.  Columns named
-    in ``keep`` are carried through unchanged.
+    A value that is not one JSON object (truncated text, an array, Avro bytes,
+    empty or NULL) yields NULL in all five fields.  ``malformed`` marks a
+    non-empty value that is not one JSON object, a ``timestamp`` that is not a
+    JSON integer, or ``metadata`` that is not an object.  Unknown fields are
+    ignored; numbers in text fields keep their text.  Columns named in
+    ``keep`` are carried through; ``object_flag`` names an optional column
+    telling whether the value is one JSON object.
+
+    The parser flags both broken text and fields of the wrong type; only for
+    flagged rows does a second, schema-free probe tell the two apart.
     """
     text = payload_text("value")
-    blank = is_nonempty("value") & (F.trim(text) == "")
     staged = records.select(
         *keep,
         F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS).alias("_p"),
-        (is_nonempty("value") & blank).alias("_blank"),
         is_nonempty("value").alias("_nonempty"),
+        (is_nonempty("value") & (F.trim(text) == "")).alias("_blank"),
+        F.col("value").alias("_value"),
     )
-    return staged.select(
+    flagged = F.col(f"_p.{_CORRUPT}").isNotNull()
+    probe = F.from_json(payload_text("_value"), _PROBE_SCHEMA, _JSON_OPTIONS)
+    is_object = F.when(~flagged, F.col("_nonempty") & ~F.col("_blank")).otherwise(probe[_CORRUPT].isNull())
+    staged = staged.withColumn("_object", is_object)
+    fields = [
+        F.when(F.col("_object"), F.col(f"_p.{name}")).alias(name) for name in EVENT_SCHEMA.fieldNames()
+    ]
+    parsed = staged.select(
         *keep,
-        *(F.col(f"_p.{name}").alias(name) for name in EVENT_SCHEMA.fieldNames()),
-        event_time_from_millis(F.col("_p.timestamp")).alias("event_time"),
-        (F.col("_nonempty") & (F.col(f"_p.{_CORRUPT}").isNotNull() | F.col("_blank"))).alias("malformed"),
-    )
+        *fields,
+        (F.col("_nonempty") & (flagged | F.col("_blank"))).alias("malformed"),
+        F.col("_object"),
+    ).withColumn("event_time", event_time_from_millis(F.col("timestamp")))
+    ordered = [*keep, *EVENT_SCHEMA.fieldNames(), "event_time", "malformed"]
+    if object_flag:
+        return parsed.select(*ordered, F.col("_object").alias(object_flag))
+    return parsed.select(*ordered)
 
 
 def with_event_time(df: DataFrame, millis: str = "timestamp", name: str = "event_time") -> DataFrame:

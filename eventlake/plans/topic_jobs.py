@@ -36,6 +36,15 @@ FROM (
 )
 """
 
+# The full parse: five fields, event time from epoch milliseconds, and the malformed flag.
+PARSE_PAYLOADS_SQL = f"""
+SELECT partition, "offset", event_id, user_id, event_type, ts AS "timestamp",
+       CASE WHEN json_type(j -> 'metadata') = 'OBJECT' THEN map_from_entries(list_transform(
+         json_keys(j -> 'metadata'), lambda k: {{'key': k, 'value': (j -> 'metadata') ->> k}})) END AS metadata,
+       CASE WHEN abs(ts) <= 9223372036854775 THEN make_timestamp(ts * 1000) END AS event_time, malformed
+FROM ({PARSED_TOPIC_SQL.replace("SELECT partition,", "SELECT j, partition,", 1)})
+"""
+
 DEDUPED_TOPIC_SQL = f"""
 SELECT event_id, partition, "offset", user_id, event_type, ts AS "timestamp" FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY broker_timestamp, partition, "offset") AS rn

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.contract import EVENT_FIELDS, EVENT_TOPIC
 from eventlake.functions.avro_codec import decode_framed
-from eventlake.functions.parse import event_time_from_millis, is_json_object, parse_payloads
+from eventlake.functions.parse import event_time_from_millis, parse_payloads
 
 
 def event_json(df: DataFrame) -> F.Column:
@@ -28,10 +28,8 @@ def publish_events(events: DataFrame, topic: str = EVENT_TOPIC) -> DataFrame:
 
 def decode_payloads(records: DataFrame) -> DataFrame:
     """Decode each record as framed Avro when it is one, else as a JSON object, else 'unreadable'."""
-    parsed = parse_payloads(records, keep=("partition", "offset", "value"))
-    staged = parsed.withColumn("_avro", decode_framed(F.col("value"))).withColumn(
-        "_json", is_json_object(F.col("value"))
-    )
+    parsed = parse_payloads(records, keep=("partition", "offset", "value"), object_flag="_json")
+    staged = parsed.withColumn("_avro", decode_framed(F.col("value")))
     is_avro = F.coalesce(F.col("_avro.ok"), F.lit(False))
     is_json = ~is_avro & F.col("_json")
     fmt = F.when(is_avro, "avro").when(is_json, "json").otherwise("unreadable")

@@ -23,6 +23,7 @@ SQL_CASES = {
     "row_count": (sj.silver_row_count, sj.ROW_COUNT_SQL),
     "window_counts": (sj.batch_window_counts, sj.WINDOW_COUNTS_SQL),
     "top_users": (sj.top_active_users, sj.TOP_USERS_SQL),
+    "parse": (tj.parse_event_payloads, tj.PARSE_PAYLOADS_SQL),
     "contract_verdicts": (tj.enforce_event_contract, tj.CONTRACT_VERDICTS_SQL),
     "dedupe": (tj.dedupe_events, tj.DEDUPED_TOPIC_SQL),
     "insert_missing": (tj.insert_missing_events, tj.INSERT_MISSING_SQL),

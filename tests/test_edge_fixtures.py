@@ -61,6 +61,7 @@ def test_payload_parsing(spark):
         b"",
         None,
         b'{"event_id":"\\u00e9","user_id":"\xc3\xa9","timestamp":5,"metadata":null}',
+        b'{"event_id": "x", "user_id": "u", "event_type": "view", "timestamp": 1, "metadata": {"env": ',
     ]
     raw = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "offset long, value binary")
     got = {r["offset"]: r for r in parse_payloads(raw, keep=("offset",)).collect()}
@@ -72,6 +73,9 @@ def test_payload_parsing(spark):
         assert got[i]["event_id"] is None and not got[i]["malformed"]
     assert got[7]["event_id"] == got[7]["user_id"] == "\u00e9" and not got[7]["malformed"]
     assert got[7]["event_time"] == datetime(1970, 1, 1, 0, 0, 0, 5000)
+    # Truncated after every field was read: still not one JSON object.
+    assert [got[8][c] for c in ("event_id", "user_id", "event_type", "timestamp", "metadata")] == [None] * 5
+    assert got[8]["malformed"]
 
 
 def test_point_in_time_bounds(spark):
