@@ -16,6 +16,26 @@ from eventlake.plans.feature_jobs import write_snapshot
 from eventlake.sources.tables import materialize_table, read_table, table_path
 
 
+# Step statuses of the hourly batch: the gate blocks on any NULL user; when it
+# passes, the new tables hold one row per user.
+HOURLY_REFRESH_SQL = """
+WITH g AS (SELECT count_if(user_id IS NULL) = 0 AS ok FROM silver_events),
+m AS (SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS n FROM silver_events),
+f AS (SELECT CAST(count(*) AS BIGINT) AS n FROM (
+        SELECT user_id FROM online_features
+        UNION
+        SELECT user_id FROM silver_events
+        WHERE user_id IS NOT NULL AND event_time >= TIMESTAMPTZ '2024-03-04 00:00:00+00'
+          AND event_time < TIMESTAMPTZ '2024-03-06 00:00:00+00'))
+SELECT 'quality_gate' AS step, CASE WHEN ok THEN 'passed' ELSE 'blocked' END AS status,
+       CAST(0 AS BIGINT) AS rows_written FROM g
+UNION ALL
+SELECT 'user_metrics', CASE WHEN ok THEN 'done' ELSE 'skipped' END, CASE WHEN ok THEN m.n ELSE 0 END FROM g, m
+UNION ALL
+SELECT 'online_features', CASE WHEN ok THEN 'done' ELSE 'skipped' END, CASE WHEN ok THEN f.n ELSE 0 END FROM g, f
+"""
+
+
 @dataclass(frozen=True)
 class HourlyTargets:
     """Where the hourly batch writes: a new user-metrics table and a new feature snapshot."""

@@ -11,6 +11,14 @@ from eventlake.plans.common import SILVER, TOPIC
 from eventlake.sources.tables import read_table, table_path
 
 
+MAINTENANCE_COUNTS_SQL = """
+SELECT 'silver_events' AS table_name, CAST(count(*) AS BIGINT) AS rows_before, CAST(count(*) AS BIGINT) AS rows_after
+FROM silver_events
+UNION ALL
+SELECT 'topic_records', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT) FROM topic_records
+"""
+
+
 def compact_topic_records(spark: SparkSession, base_dir: str, dst: str,
                           target_bytes: int = 128 * 1024 * 1024) -> str:
     return compact(spark, table_path(base_dir, TOPIC), dst, target_bytes)

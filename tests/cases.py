@@ -1,6 +1,7 @@
 """Library queries paired with the reference SQL that states their result."""
 
 from eventlake.plans import feature_jobs as fj
+from eventlake.plans import hourly, maintenance
 from eventlake.plans import monitoring_jobs as mj
 from eventlake.plans import silver_jobs as sj
 from eventlake.plans import streaming_jobs as st
@@ -55,6 +56,8 @@ SQL_CASES = {
     "failed_streaks": (vj.failed_run_streaks, vj.FAILED_STREAKS_SQL),
     "retry_summary": (vj.run_retry_summary, vj.RETRY_SUMMARY_SQL),
     "platform_reports": (vj.platform_validation_run, vj.PLATFORM_REPORT_SQL),
+    "hourly_refresh": (hourly.hourly_batch_refresh, hourly.HOURLY_REFRESH_SQL),
+    "maintenance": (maintenance.daily_table_maintenance, maintenance.MAINTENANCE_COUNTS_SQL),
     "gold_stream": (st.gold_window_stream, st.GOLD_WINDOWS_SQL),
     "gold_stream_deduped": (st.gold_window_stream_deduped, st.GOLD_WINDOWS_DEDUPED_SQL),
     "both_sinks": (st.streaming_job_both_sinks, st.BOTH_SINKS_SQL),

@@ -141,3 +141,31 @@ def test_point_in_time_never_looks_ahead(spark):
     assert bad.count() == 0
     requests = load(spark, data_dir("odd"), "feature_requests")
     assert joined.count() == requests.count()
+
+
+def test_throttled_batches_respect_the_record_cap(spark):
+    report = streaming_jobs.throttled_ingest_batches(spark, data_dir("sf0.01"), max_records=1000)
+    rows = report.collect()
+    assert len(rows) > 1
+    assert all(r["records"] <= 1000 for r in rows)
+    topic = load(spark, data_dir("sf0.01"), TOPIC).count()
+    assert sum(r["records"] for r in rows) == topic
+    expected = topic_jobs.new_silver_rows(spark, data_dir("sf0.01")).count()
+    assert sum(r["rows_added"] for r in rows) == expected
+
+
+def test_merge_horizon_limits_the_ids_a_merge_reads(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from eventlake.contract import SILVER_SCHEMA
+    from eventlake.streaming.silver import SilverTable
+
+    old = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    base = spark.createDataFrame([("e1", "u", "view", 1, {}, old, old)], SILVER_SCHEMA)
+    base_path = str(tmp_path / "base")
+    base.write.parquet(base_path)
+    exact = SilverTable(landing=str(tmp_path / "landing"), base_paths=(base_path,))
+    bounded = SilverTable(landing=str(tmp_path / "landing"), base_paths=(base_path,),
+                          merge_horizon=timedelta(days=7))
+    assert [r[0] for r in exact.stored_ids(spark).collect()] == ["e1"]
+    assert bounded.stored_ids(spark).count() == 0
