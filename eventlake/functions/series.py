@@ -47,21 +47,30 @@ def is_nan_safe(col: Column) -> Column:
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
-                  block: timedelta | None = timedelta(hours=1), time_col: str | None = None) -> DataFrame:
+                  block: timedelta | None = timedelta(hours=1), time_col: str | None = None,
+                  distinct_on: list[str] | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of the series.
 
-    With ``block``, the window runs over ``(series, time block)`` so that no
-    task holds a whole series; the first row of each block takes the last row
-    of the nearest earlier non-empty block from a small per-block summary.
+    With ``block``, rows are hash-partitioned once by ``(series, time block)``;
+    the optional de-duplication on ``distinct_on``, the window and the
+    per-block tails all reuse that partitioning, and no task holds a whole
+    series.  The first row of each block takes the last row of the nearest
+    earlier non-empty block from the small per-block summary.
     """
     prev_struct = F.struct(*[F.col(c).alias(c) for c in carry])
     if block is None:
+        if distinct_on:
+            df = df.dropDuplicates(distinct_on)
         w = Window.partitionBy(*keys).orderBy(*order)
         out = df.withColumn("_prev", F.lag(prev_struct).over(w))
     else:
         time_col = time_col or order[0]
         block_us = micros(block)
-        staged = df.withColumn("_blk", floor_micros(F.unix_micros(F.col(time_col)), block_us))
+        staged = df.withColumn("_blk", floor_micros(F.unix_micros(F.col(time_col)), block_us)).repartition(
+            *keys, "_blk"
+        )
+        if distinct_on:
+            staged = staged.dropDuplicates([*distinct_on, "_blk"])
         w = Window.partitionBy(*keys, "_blk").orderBy(*order)
         staged = staged.withColumn("_prev", F.lag(prev_struct).over(w))
         tails = staged.groupBy(*keys, "_blk").agg(

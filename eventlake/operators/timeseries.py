@@ -75,8 +75,9 @@ def counter_rate(samples: DataFrame, metric: Sequence[str] | str, span: timedelt
     A drop is a counter reset and contributes the new value.  Only pairs with
     both samples in range count; at least two distinct sample times are needed.
     """
-    keyed = distinct_samples(keyed_samples(samples, metric))
-    paired = with_previous(keyed, ["metric", "series"], ["ts", "value"], ["ts", "value"], time_col="ts")
+    keyed = keyed_samples(samples, metric)
+    paired = with_previous(keyed, ["metric", "series"], ["ts", "value"], ["ts", "value"], time_col="ts",
+                           distinct_on=["metric", "series", "ts", "value"])
     delta = F.when(F.col("prev_ts").isNull(), F.lit(None).cast("double")).when(
         F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")
     ).otherwise(F.col("value"))
@@ -120,8 +121,9 @@ def sustained(flags: DataFrame, keys: Sequence[str], hold: timedelta, step: time
 
 def scrape_gaps(samples: DataFrame, interval_seconds: float = 15.0, factor: float = 1.5) -> DataFrame:
     """Consecutive distinct sample times of a series more than ``factor`` intervals apart."""
-    times = keyed_samples(samples).select("metric", "series", "ts").distinct()
-    paired = with_previous(times, ["metric", "series"], ["ts"], ["ts"], time_col="ts")
+    times = keyed_samples(samples).select("metric", "series", "ts")
+    paired = with_previous(times, ["metric", "series"], ["ts"], ["ts"], time_col="ts",
+                           distinct_on=["metric", "series", "ts"])
     gap = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(1_000_000.0)
     return paired.where(F.col("prev_ts").isNotNull() & (gap > F.lit(interval_seconds * factor))).select(
         "metric", "series", F.col("prev_ts").alias("last_seen"), F.col("ts").alias("next_seen"),
@@ -131,8 +133,9 @@ def scrape_gaps(samples: DataFrame, interval_seconds: float = 15.0, factor: floa
 
 def counter_resets(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Samples lower than the previous sample of their series; NaN is never a drop."""
-    keyed = distinct_samples(keyed_samples(samples, metrics))
-    paired = with_previous(keyed, ["metric", "series"], ["ts", "value"], ["value"], time_col="ts")
+    keyed = keyed_samples(samples, metrics)
+    paired = with_previous(keyed, ["metric", "series"], ["ts", "value"], ["value"], time_col="ts",
+                           distinct_on=["metric", "series", "ts", "value"])
     drop = (
         F.col("prev_value").isNotNull()
         & ~is_nan_safe(F.col("value"))
