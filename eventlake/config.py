@@ -16,6 +16,23 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Spark's RocksDB state store keeps streaming state off the JVM heap and
+# checkpoints it incrementally, so window and dedupe state can outgrow memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Choose the RocksDB state store unless the session already names a provider of its own.
+
+    The provider must stay the same for the life of a checkpoint, so every
+    streaming job makes this call before starting its queries.
+    """
+    current = spark.conf.get(_STATE_STORE_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
