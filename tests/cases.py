@@ -1,4 +1,4 @@
-"""Library queries paired with the reference SQL that states their result."""
+"""Library queries paired with DuckDB SQL that states their result."""
 
 from eventlake.plans import feature_jobs as fj
 from eventlake.plans import hourly, maintenance

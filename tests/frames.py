@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark result with DuckDB reference SQL or literal rows."""
+"""Helpers for comparing a Spark result with DuckDB SQL or literal rows."""
 
 from __future__ import annotations
 

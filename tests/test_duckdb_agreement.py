@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with DuckDB, on the smallest tables and on the odd copy."""
+"""Every query with a DuckDB statement of its result agrees with it, on the smallest tables and on the odd copy."""
 
 import pytest
 
