@@ -51,10 +51,10 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
                   distinct_on: list[str] | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of the series.
 
-    With ``block``, rows are hash-partitioned once by ``(series, time block)``;
-    the optional de-duplication on ``distinct_on``, the window and the
-    per-block tails all reuse that partitioning, and no task holds a whole
-    series.  The first row of each block takes the last row of the nearest
+    Rows are first de-duplicated on ``distinct_on`` (combined map-side).
+    With ``block``, they are then hash-partitioned once by ``(series, time
+    block)``; the window and the per-block tails both reuse that
+    partitioning, and no task holds a whole series.  The first row of each block takes the last row of the nearest
     earlier non-empty block from the small per-block summary.
     """
     prev_struct = F.struct(*[F.col(c).alias(c) for c in carry])
@@ -66,11 +66,12 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     else:
         time_col = time_col or order[0]
         block_us = micros(block)
+        if distinct_on:
+            # Exact copies combine map-side before any shuffle.
+            df = df.dropDuplicates(distinct_on)
         staged = df.withColumn("_blk", floor_micros(F.unix_micros(F.col(time_col)), block_us)).repartition(
             *keys, "_blk"
         )
-        if distinct_on:
-            staged = staged.dropDuplicates([*distinct_on, "_blk"])
         w = Window.partitionBy(*keys, "_blk").orderBy(*order)
         staged = staged.withColumn("_prev", F.lag(prev_struct).over(w))
         tails = staged.groupBy(*keys, "_blk").agg(
