@@ -63,11 +63,6 @@ def avg_series(values: DataFrame, name: str = "value") -> DataFrame:
     return values.groupBy("tick").agg(F.avg("value").alias(name), F.count(F.lit(1)).alias("series_count"))
 
 
-def distinct_samples(keyed: DataFrame) -> DataFrame:
-    """Exact repeated samples once."""
-    return keyed.dropDuplicates(["metric", "series", "ts", "value"])
-
-
 def counter_rate(samples: DataFrame, metric: Sequence[str] | str, span: timedelta = FIVE_MINUTES,
                  step: timedelta = MINUTE) -> DataFrame:
     """Per-second increase of counters over ``(t - span, t]``, without extrapolation.

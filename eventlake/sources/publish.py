@@ -49,3 +49,12 @@ def decode_payloads(records: DataFrame) -> DataFrame:
         pick("metadata", avro_meta),
     )
     return decoded.withColumn("event_time", event_time_from_millis("timestamp"))
+
+
+def write_topic_records(records: DataFrame, target: str, fmt: str = "parquet", topic: str = EVENT_TOPIC) -> None:
+    """Append topic records to a record folder, or produce them to ``topic`` on the brokers in ``target``."""
+    columns = records.select("key", "value")
+    if fmt == "kafka":
+        columns.write.format("kafka").option("kafka.bootstrap.servers", target).option("topic", topic).save()
+    else:
+        records.write.mode("append").format(fmt).save(target)
