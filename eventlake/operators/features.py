@@ -96,7 +96,9 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, view: FeatureVi
 
     # Own bucket: union features (kind 0) and entity rows (kind 1); at equal
     # times features sort first, so the bound is inclusive.
-    order_cols = [c for c in view.order_columns if c != view.event_time]
+    # Same total order as ``_newness``: the view's order, then the features.
+    order_cols = [c for c in view.order_columns + list(view.features) if c != view.event_time]
+    order_cols = list(dict.fromkeys(order_cols))
     feature_side = feats.select(
         key, "_b", F.col(view.event_time).alias("_t"), F.lit(0).alias("_kind"),
         *[F.col(c).alias(f"_o_{c}") for c in order_cols],
