@@ -108,6 +108,33 @@ FROM ({PARSED_TOPIC_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
 
+# Silver rows that meet the event contract, NULL metadata as an empty map.
+AVRO_ROUNDTRIP_SQL = """
+SELECT event_id, user_id, event_type, "timestamp", coalesce(metadata, MAP {}) AS metadata
+FROM silver_events
+WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
+  AND event_type IN ('click', 'view', 'purchase')
+"""
+
+# Every rejected record with its raw bytes and reasons.
+QUARANTINE_SQL = f"""
+SELECT v.partition, v."offset", t.value, v.reasons
+FROM ({CONTRACT_VERDICTS_SQL}) v JOIN topic_records t ON t.partition = v.partition AND t."offset" = v."offset"
+WHERE NOT v.valid
+"""
+
+# Silver without metadata, then the new ids' rows with their metadata source.
+EVOLVING_APPEND_SQL = f"""
+SELECT event_id, user_id, event_type, "timestamp", event_time, CAST(NULL AS VARCHAR) AS source FROM silver_events
+UNION ALL
+SELECT event_id, user_id, event_type, "timestamp", event_time, element_at(metadata, 'source')[1] AS source FROM (
+  SELECT p.*, row_number() OVER (PARTITION BY p.event_id ORDER BY t."timestamp", p.partition, p."offset") AS rn
+  FROM ({PARSE_PAYLOADS_SQL}) p JOIN topic_records t ON t.partition = p.partition AND t."offset" = p."offset"
+  WHERE p.event_id IS NOT NULL)
+WHERE rn = 1 AND event_id NOT IN (SELECT event_id FROM silver_events WHERE event_id IS NOT NULL)
+"""
+
+
 def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, TOPIC)
 

@@ -25,6 +25,9 @@ SQL_CASES = {
     "window_counts": (sj.batch_window_counts, sj.WINDOW_COUNTS_SQL),
     "top_users": (sj.top_active_users, sj.TOP_USERS_SQL),
     "parse": (tj.parse_event_payloads, tj.PARSE_PAYLOADS_SQL),
+    "avro_roundtrip": (tj.avro_event_roundtrip, tj.AVRO_ROUNDTRIP_SQL),
+    "quarantine": (st.quarantine_ingest, tj.QUARANTINE_SQL),
+    "evolving_append": (tj.evolving_schema_append, tj.EVOLVING_APPEND_SQL),
     "contract_verdicts": (tj.enforce_event_contract, tj.CONTRACT_VERDICTS_SQL),
     "dedupe": (tj.dedupe_events, tj.DEDUPED_TOPIC_SQL),
     "insert_missing": (tj.insert_missing_events, tj.INSERT_MISSING_SQL),
