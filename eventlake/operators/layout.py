@@ -28,12 +28,14 @@ def _refuse_same(src: str, dst: str) -> None:
 def compact(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> str:
     """Rewrite ``src`` as about ``size / target`` files in ``dst``; rows unchanged.
 
-    Round-robin repartitioning spreads rows evenly and is made deterministic
-    by Spark's local sort, so a lost task recomputes the same rows.
+    The file scan already packs small files into splits of at most
+    ``spark.sql.files.maxPartitionBytes``; ``coalesce`` then merges adjacent
+    splits into ``n`` output files without a shuffle, and a lost task simply
+    re-reads the same splits.
     """
     _refuse_same(src, dst)
     n = file_count_for(total_bytes(spark, src), target_bytes)
-    spark.read.parquet(src).repartition(n).write.mode("errorifexists").parquet(dst)
+    spark.read.parquet(src).coalesce(n).write.mode("errorifexists").parquet(dst)
     return dst
 
 

@@ -169,3 +169,18 @@ def test_merge_horizon_limits_the_ids_a_merge_reads(spark, tmp_path):
                           merge_horizon=timedelta(days=7))
     assert [r[0] for r in exact.stored_ids(spark).collect()] == ["e1"]
     assert bounded.stored_ids(spark).count() == 0
+
+
+def test_compaction_turns_many_small_files_into_few(spark, tmp_path):
+    from eventlake.operators.layout import compact, file_count_for, total_bytes
+
+    topic = load(spark, data_dir("sf0.01"), TOPIC)
+    src = str(tmp_path / "small")
+    topic.repartition(40).write.parquet(src)
+    size = total_bytes(spark, src)
+    target = size // 3 + 1
+    dst = compact(spark, src, str(tmp_path / "compacted"), target_bytes=target)
+    files = {r[0] for r in spark.read.parquet(dst).select(F.input_file_name()).distinct().collect()}
+    assert 1 <= len(files) <= file_count_for(size, target) <= 3
+    cols = topic.columns
+    assert normalize_rows(spark.read.parquet(dst).collect(), cols) == normalize_rows(topic.collect(), cols)
