@@ -57,9 +57,13 @@ def latest_features(rows: DataFrame, view: FeatureView = USER_ACTIVITY_VIEW, sta
 
 
 def materialize_incremental(rows: DataFrame, snapshot: DataFrame, since: datetime, end: datetime,
-                            view: FeatureView = USER_ACTIVITY_VIEW) -> DataFrame:
-    """Fold rows of ``[since, end)`` into ``snapshot``; an older row never replaces a newer one."""
-    fresh = rows.where(in_range(view, since, end)).select(*view.columns)
+                            view: FeatureView = USER_ACTIVITY_VIEW, overlap: timedelta = timedelta(0)) -> DataFrame:
+    """Fold rows of ``[since - overlap, end)`` into ``snapshot``; an older row never replaces a newer one.
+
+    An ``overlap`` re-reads the tail of the previous range so events that
+    landed late are folded in; re-reading is safe because the newest row wins.
+    """
+    fresh = rows.where(in_range(view, since - overlap, end)).select(*view.columns)
     return latest_features(snapshot.select(*view.columns).unionByName(fresh), view)
 
 

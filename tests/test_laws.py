@@ -184,3 +184,41 @@ def test_compaction_turns_many_small_files_into_few(spark, tmp_path):
     assert 1 <= len(files) <= file_count_for(size, target) <= 3
     cols = topic.columns
     assert normalize_rows(spark.read.parquet(dst).collect(), cols) == normalize_rows(topic.collect(), cols)
+
+
+def test_overlap_folds_late_events_and_never_regresses(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from eventlake.operators.features import materialize_incremental
+
+    t = datetime(2024, 3, 4, tzinfo=timezone.utc)
+    cols = "user_id string, event_type string, timestamp long, event_time timestamp, " \
+           "ingestion_timestamp timestamp, event_id string"
+    snapshot = spark.createDataFrame([("u", "view", 1, t - timedelta(hours=3), t - timedelta(hours=3), "a")], cols)
+    rows = spark.createDataFrame(
+        [("u", "click", 2, t - timedelta(minutes=30), t + timedelta(minutes=5), "late"),
+         ("v", "view", 3, t + timedelta(minutes=10), t + timedelta(minutes=10), "b")], cols)
+    exact = {r["user_id"]: r["event_id"] for r in materialize_incremental(rows, snapshot, t, t + timedelta(hours=1)).collect()}
+    assert exact == {"u": "a", "v": "b"}
+    wider = materialize_incremental(rows, snapshot, t, t + timedelta(hours=1), overlap=timedelta(hours=1))
+    assert {r["user_id"]: r["event_id"] for r in wider.collect()} == {"u": "late", "v": "b"}
+
+
+def test_published_records_stream_back_to_the_same_events(spark, tmp_path):
+    from eventlake.operators.topic_profile import parse_topic
+    from eventlake.sources.publish import write_topic_records
+    from eventlake.streaming.sources import read_event_stream
+
+    silver = load(spark, data_dir("sf0.001"), SILVER)
+    records = publish_events(silver).select(
+        "key", "value", "topic", F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    folder = str(tmp_path / "records")
+    write_topic_records(records, folder)
+    parsed = parse_topic(read_event_stream(spark, folder))
+    query = parsed.writeStream.format("memory").queryName("published_back").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = spark.table("published_back").select(*FIELDS)
+    want = silver.where(F.col("event_id").isNotNull()).select(*FIELDS)
+    assert normalize_rows(got.collect(), FIELDS) == normalize_rows(want.collect(), FIELDS)
