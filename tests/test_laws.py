@@ -222,3 +222,18 @@ def test_published_records_stream_back_to_the_same_events(spark, tmp_path):
     got = spark.table("published_back").select(*FIELDS)
     want = silver.where(F.col("event_id").isNotNull()).select(*FIELDS)
     assert normalize_rows(got.collect(), FIELDS) == normalize_rows(want.collect(), FIELDS)
+
+
+def test_rebuild_from_bronze_is_stable_and_covers_ingested_and_landed_ids(spark):
+    base = data_dir("odd")
+    first = topic_jobs.silver_rebuild_from_bronze(spark, base)
+    second = topic_jobs.silver_rebuild_from_bronze(spark, base)
+    cols = ["event_id", "user_id", "event_type", "timestamp", "metadata", "event_time"]
+    assert normalize_rows(first.select(*cols).collect(), cols) == normalize_rows(second.select(*cols).collect(), cols)
+    rebuilt = {r[0] for r in first.select("event_id").collect()}
+    assert len(rebuilt) == first.count()
+    new_ids = {r[0] for r in topic_jobs.new_silver_rows(spark, base).select("event_id").collect()}
+    parsed = topic_jobs.parsed_topic(spark, base).where(F.col("event_id").isNotNull())
+    silver_ids = load(spark, base, SILVER).select("event_id").where(F.col("event_id").isNotNull())
+    already = {r[0] for r in parsed.join(silver_ids, "event_id", "left_semi").select("event_id").distinct().collect()}
+    assert rebuilt == new_ids | already
