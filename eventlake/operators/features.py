@@ -167,4 +167,5 @@ def lookup_features(keys: DataFrame, snapshot: DataFrame, view: FeatureView = US
         cutoff = F.lit(as_of).cast("timestamp") - F.lit(view.ttl)
         live = live.where(F.col(view.event_time) >= cutoff)
     values = [c for c in live.columns if c != view.entity]
-    return keys.join(live.select(view.entity, *values), view.entity, "left")
+    joined = keys.join(live.select(view.entity, *values), view.entity, "left")
+    return joined.select(*keys.columns, *values)

@@ -87,7 +87,9 @@ def point_in_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def online_feature_lookup(spark: SparkSession, base_dir: str, as_of: datetime = SNAPSHOT_END) -> DataFrame:
     requests = load(spark, base_dir, FEATURE_REQUESTS).select("request_id", "user_id")
     snapshot = load(spark, base_dir, ONLINE_FEATURES).select("user_id", "event_type", "timestamp", "event_time")
-    return features.lookup_features(requests, snapshot, as_of=as_of)
+    return features.lookup_features(requests, snapshot, as_of=as_of).select(
+        "request_id", "user_id", "event_type", "timestamp", "event_time"
+    )
 
 
 def latest_features_in_range(spark: SparkSession, base_dir: str, end: datetime = RANGE_END) -> DataFrame:
