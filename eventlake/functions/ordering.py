@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.config import checkpoint_root
+
 _PART_BITS = 33
 
 
@@ -22,6 +24,7 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
     """
     tagged = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
     if cut_lineage:
+        checkpoint_root(df.sparkSession)
         tagged = tagged.checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright("_id", _PART_BITS)).withColumn(
         "_rn", (F.col("_id") - F.shiftleft(F.col("_part"), _PART_BITS)) + 1
