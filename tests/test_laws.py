@@ -237,3 +237,32 @@ def test_rebuild_from_bronze_is_stable_and_covers_ingested_and_landed_ids(spark)
     silver_ids = load(spark, base, SILVER).select("event_id").where(F.col("event_id").isNotNull())
     already = {r[0] for r in parsed.join(silver_ids, "event_id", "left_semi").select("event_id").distinct().collect()}
     assert rebuilt == new_ids | already
+
+
+def test_hourly_refresh_writes_only_when_the_gate_passes(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from eventlake.plans.hourly import HourlyTargets, run_hourly_refresh
+    from eventlake.sources.tables import has_data_files, table_path
+
+    base = data_dir("sf0.01")
+    clean = str(tmp_path / "clean_silver")
+    load(spark, base, SILVER).where(F.col("user_id").isNotNull()).write.parquet(clean)
+    since, end = datetime(2024, 3, 4, tzinfo=timezone.utc), datetime(2024, 3, 6, tzinfo=timezone.utc)
+    snapshot = table_path(base, "online_features")
+
+    passed = HourlyTargets(str(tmp_path / "m1"), str(tmp_path / "f1"))
+    steps = {s: (status, n) for s, status, n in run_hourly_refresh(spark, clean, snapshot, passed, since, end)}
+    users = spark.read.parquet(clean).select("user_id").distinct().count()
+    assert steps["quality_gate"] == ("passed", 0)
+    assert steps["user_metrics"] == ("done", users)
+    assert steps["online_features"][0] == "done" and steps["online_features"][1] > 0
+
+    blocked = HourlyTargets(str(tmp_path / "m2"), str(tmp_path / "f2"))
+    steps = {s: status for s, status, _ in run_hourly_refresh(spark, table_path(base, SILVER), snapshot, blocked,
+                                                              since, end)}
+    assert steps == {"quality_gate": "blocked", "user_metrics": "skipped", "online_features": "skipped"}
+    assert not has_data_files(spark, blocked.user_metrics) and not has_data_files(spark, blocked.online_features)
+    missing = {s: status for s, status, _ in run_hourly_refresh(spark, str(tmp_path / "absent"), snapshot, blocked,
+                                                                since, end)}
+    assert missing["quality_gate"] == "blocked"
