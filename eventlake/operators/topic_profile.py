@@ -11,9 +11,12 @@ from eventlake.functions.parse import parse_payloads
 from eventlake.operators.timeseries import hourly_quantiles
 
 
-def parse_topic(records: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Parse payloads, keeping partition, offset and the broker time as ``broker_timestamp``."""
-    keep = ("partition", "offset", "broker_timestamp") + (("value",) if keep_value else ())
+def parse_topic(records: DataFrame, keep_value: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Parse payloads, keeping partition, offset and the broker time as ``broker_timestamp``.
+
+    ``extra`` names further record columns to carry through unchanged.
+    """
+    keep = ("partition", "offset", "broker_timestamp") + (("value",) if keep_value else ()) + tuple(extra)
     return parse_payloads(records.withColumnRenamed("timestamp", "broker_timestamp"), keep=keep)
 
 
