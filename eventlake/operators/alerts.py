@@ -49,6 +49,15 @@ def lag_by_group(samples: DataFrame) -> DataFrame:
     return sum_by(values, "consumergroup", "lag")
 
 
+def lag_by_partition(samples: DataFrame) -> DataFrame:
+    """Instant lag summed over exporter instances per consumer group, topic and partition at each tick."""
+    labels = ("consumergroup", "topic", "partition")
+    values = instant_values(samples, LAG_METRIC, carry_labels=labels)
+    return values.groupBy(*labels, "tick").agg(
+        F.sum("value").alias("lag"), F.count(F.lit(1)).alias("series_count")
+    )
+
+
 def mean_batch_time(samples: DataFrame) -> DataFrame:
     return avg_series(instant_values(samples, BATCH_TIME_METRIC), "mean_seconds")
 

@@ -51,6 +51,15 @@ iv AS (SELECT metric, series, tick, any_value(labels['consumergroup']) AS consum
 SELECT consumergroup, tick, sum(value) AS lag, CAST(count(*) AS BIGINT) AS series_count FROM iv GROUP BY 1, 2
 """
 
+LAG_BY_PARTITION_SQL = f"""
+WITH {_grid_sql("metric = 'kafka_consumergroup_lag'", 5)},
+iv AS (SELECT metric, series, tick, any_value(labels['consumergroup']) AS consumergroup,
+              any_value(labels['topic']) AS topic, any_value(labels['partition']) AS partition,
+              arg_max(value, (ts, value)) AS value FROM inr GROUP BY metric, series, tick)
+SELECT consumergroup, topic, partition, tick, sum(value) AS lag, CAST(count(*) AS BIGINT) AS series_count
+FROM iv GROUP BY 1, 2, 3, 4
+"""
+
 MEAN_BATCH_TIME_SQL = f"""
 WITH {_grid_sql("metric = 'spark_streaming_batch_processing_time_seconds'", 5)},
 iv AS (SELECT metric, series, tick, arg_max(value, (ts, value)) AS value FROM inr GROUP BY metric, series, tick)
@@ -158,6 +167,13 @@ def lag_sum_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.lag_by_group(_samples(spark, base_dir)).select("consumergroup", "tick", "lag", "series_count")
 
 
+def consumer_lag_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lag per consumer group, topic and partition at each tick: where a group's lag comes from."""
+    return alerts.lag_by_partition(_samples(spark, base_dir)).select(
+        "consumergroup", "topic", "partition", "tick", "lag", "series_count"
+    )
+
+
 def mean_batch_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.mean_batch_time(_samples(spark, base_dir))
 

@@ -42,6 +42,7 @@ SQL_CASES = {
     "materialize": (fj.feature_materialize_incremental, fj.MATERIALIZE_INCREMENTAL_SQL),
     "instant_values": (mj.instant_series_values, mj.INSTANT_VALUES_SQL),
     "lag_sum": (mj.lag_sum_by_group, mj.LAG_SUM_SQL),
+    "lag_by_partition": (mj.consumer_lag_by_partition, mj.LAG_BY_PARTITION_SQL),
     "mean_batch_time": (mj.mean_batch_time, mj.MEAN_BATCH_TIME_SQL),
     "counter_rate": (mj.counter_rate, mj.COUNTER_RATE_SQL),
     "health": (mj.health_snapshot, mj.HEALTH_SNAPSHOT_SQL),
