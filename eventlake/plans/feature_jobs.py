@@ -118,13 +118,29 @@ def feature_materialize_incremental(spark: SparkSession, base_dir: str, since: d
     return materialize_step(spark, _rows(spark, base_dir), snapshot, since, end, folder)
 
 
+def stage_by_hour(rows: DataFrame, start: datetime, end: datetime, path: str) -> str:
+    """Write the feature rows of ``[start, end)`` once, partitioned by UTC event hour.
+
+    One scan of silver serves every hourly step; each step then reads only
+    its own hour's folder, whatever silver's file layout.
+    """
+    view = USER_ACTIVITY_VIEW
+    hour = F.date_format(F.date_trunc("hour", view.event_time), "yyyyMMddHH")
+    rows.where(features.in_range(view, start, end)).withColumn("event_hour", hour).repartition("event_hour").write.partitionBy(
+        "event_hour").mode("errorifexists").parquet(path)
+    return path
+
+
 def feature_backfill_hourly(spark: SparkSession, base_dir: str, since: datetime = SNAPSHOT_END,
                             steps: int = 48, step: timedelta = timedelta(hours=1)) -> DataFrame:
     """Catch the snapshot up one hour at a time; each hourly run reads only its own hour."""
     snapshot = load(spark, base_dir, ONLINE_FEATURES)
-    rows = _rows(spark, base_dir)
     root = new_work_dir(spark, "online_features_backfill")
+    staged = stage_by_hour(_rows(spark, base_dir), since, since + steps * step, f"{root}/by_hour")
+    hourly = spark.read.parquet(staged)
     for k in range(steps):
         start = since + k * step
+        label = (start.astimezone(timezone.utc)).strftime("%Y%m%d%H")
+        rows = hourly.where(F.col("event_hour") == F.lit(label)).drop("event_hour")
         snapshot = materialize_step(spark, rows, snapshot, start, start + step, f"{root}/step={k:04d}")
     return snapshot
