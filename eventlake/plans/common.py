@@ -22,5 +22,6 @@ RUN_HISTORY = "run_history"
 
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``base_dir`` in a UTC session."""
     prepare_session(spark)
     return read_table(spark, table_path(base_dir, name))

@@ -74,10 +74,12 @@ def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_view_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user activity feature view over silver: rows with a user and an event time."""
     return _rows(spark, base_dir)
 
 
 def point_in_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each feature request with the newest features known at its time, within the one-day TTL."""
     requests = load(spark, base_dir, FEATURE_REQUESTS)
     joined = features.point_in_time_join(requests, _rows(spark, base_dir))
     return joined.select("request_id", "user_id", "event_timestamp", "event_type", "timestamp",
@@ -85,6 +87,7 @@ def point_in_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def online_feature_lookup(spark: SparkSession, base_dir: str, as_of: datetime = SNAPSHOT_END) -> DataFrame:
+    """Current online features per request; unknown, NULL and expired users get NULL."""
     requests = load(spark, base_dir, FEATURE_REQUESTS).select("request_id", "user_id")
     snapshot = load(spark, base_dir, ONLINE_FEATURES).select("user_id", "event_type", "timestamp", "event_time")
     return features.lookup_features(requests, snapshot, as_of=as_of).select(
@@ -93,6 +96,7 @@ def online_feature_lookup(spark: SparkSession, base_dir: str, as_of: datetime =
 
 
 def latest_features_in_range(spark: SparkSession, base_dir: str, end: datetime = RANGE_END) -> DataFrame:
+    """Newest feature row per user over the day before ``end``, as a first materialization."""
     start = end - USER_ACTIVITY_VIEW.ttl
     return features.latest_features(_rows(spark, base_dir), start=start, end=end)
 
@@ -106,6 +110,7 @@ def write_snapshot(spark: SparkSession, snapshot: DataFrame, folder: str, end: d
 
 def materialize_step(spark: SparkSession, rows: DataFrame, snapshot: DataFrame, since: datetime, end: datetime,
                      folder: str) -> DataFrame:
+    """Fold one range into the snapshot and write the new snapshot with its end marker."""
     folded = features.materialize_incremental(rows, snapshot, since, end)
     return write_snapshot(spark, folded, folder, end)
 
@@ -126,8 +131,8 @@ def stage_by_hour(rows: DataFrame, start: datetime, end: datetime, path: str) ->
     """
     view = USER_ACTIVITY_VIEW
     hour = F.date_format(F.date_trunc("hour", view.event_time), "yyyyMMddHH")
-    rows.where(features.in_range(view, start, end)).withColumn("event_hour", hour).repartition("event_hour").write.partitionBy(
-        "event_hour").mode("errorifexists").parquet(path)
+    in_range = rows.where(features.in_range(view, start, end)).withColumn("event_hour", hour)
+    in_range.repartition("event_hour").write.partitionBy("event_hour").mode("errorifexists").parquet(path)
     return path
 
 

@@ -46,6 +46,7 @@ class HourlyTargets:
 
 def run_hourly_refresh(spark: SparkSession, silver_path: str, snapshot_path: str, targets: HourlyTargets,
                        since: datetime, end: datetime) -> list[tuple[str, str, int]]:
+    """Gate, then rebuild user metrics and fold features, from one pinned read of silver."""
     prepare_session(spark)
     try:
         silver = read_table(spark, silver_path)
@@ -70,6 +71,7 @@ def run_hourly_refresh(spark: SparkSession, silver_path: str, snapshot_path: str
 
 
 def hourly_batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly batch over the platform tables; one status row per step."""
     work = new_work_dir(spark, "hourly_refresh")
     steps = run_hourly_refresh(
         spark,

@@ -21,20 +21,24 @@ SELECT 'topic_records', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT) FROM
 
 def compact_topic_records(spark: SparkSession, base_dir: str, dst: str,
                           target_bytes: int = 128 * 1024 * 1024) -> str:
+    """Compact the raw record table into ``dst``."""
     return compact(spark, table_path(base_dir, TOPIC), dst, target_bytes)
 
 
 def cluster_silver(spark: SparkSession, base_dir: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> str:
+    """Cluster silver by user into ``dst``."""
     return cluster_by(spark, table_path(base_dir, SILVER), dst, "user_id", target_bytes)
 
 
 def compact_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite raw records as fewer large files in a new folder and read them back."""
     prepare_session(spark)
     dst = compact_topic_records(spark, base_dir, f"{new_work_dir(spark, 'compact')}/topic_records")
     return read_table(spark, dst)
 
 
 def cluster_silver_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite silver into disjoint, sorted user ranges per file and read it back."""
     prepare_session(spark)
     dst = cluster_silver(spark, base_dir, f"{new_work_dir(spark, 'cluster')}/silver_events")
     return read_table(spark, dst)
@@ -63,5 +67,6 @@ def run_daily_maintenance(spark: SparkSession, base_dir: str, work_dir: str) ->
 
 
 def daily_table_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily maintenance run; rows before and after for each rewritten table."""
     rows = run_daily_maintenance(spark, base_dir, new_work_dir(spark, "daily_maintenance"))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")

@@ -160,10 +160,12 @@ def _samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def instant_series_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest sample of every series at each minute within a five-minute lookback."""
     return timeseries.instant_values(_samples(spark, base_dir)).select("metric", "series", "tick", "value")
 
 
 def lag_sum_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consumer lag summed per consumer group at each minute."""
     return alerts.lag_by_group(_samples(spark, base_dir)).select("consumergroup", "tick", "lag", "series_count")
 
 
@@ -175,10 +177,12 @@ def consumer_lag_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mean_batch_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Micro-batch processing time averaged across reporting series at each minute."""
     return alerts.mean_batch_time(_samples(spark, base_dir))
 
 
 def counter_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-minute per-second rate of each offset counter, drops treated as resets."""
     return timeseries.counter_rate(_samples(spark, base_dir), alerts.OFFSET_METRIC).select(
         "series", "tick", "increase", "rate"
     )
@@ -186,18 +190,22 @@ def counter_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def health_snapshot(spark: SparkSession, base_dir: str, start: datetime = HEALTH_START,
                     end: datetime = HEALTH_END) -> DataFrame:
+    """One platform health row per minute: total lag, throughput, mean latency, missing flag."""
     return alerts.health_snapshot(spark, _samples(spark, base_dir), start, end)
 
 
 def scrape_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missed scrapes: consecutive samples of a series more than 22.5 seconds apart."""
     return timeseries.scrape_gaps(_samples(spark, base_dir))
 
 
 def counter_resets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Samples of offset and message counters lower than the sample before."""
     return timeseries.counter_resets(_samples(spark, base_dir), [alerts.OFFSET_METRIC, alerts.MESSAGES_IN_METRIC])
 
 
 def batch_time_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate hourly p50/p95/p99 of batch processing time per series."""
     keyed = timeseries.keyed_samples(_samples(spark, base_dir), alerts.BATCH_TIME_METRIC)
     valid = keyed.where(~is_nan_safe(F.col("value")))
     return timeseries.hourly_quantiles(valid, ["series"], "value", [0.5, 0.95, 0.99], ["p50", "p95", "p99"],
@@ -213,16 +221,20 @@ def sustained_condition_episodes(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def high_lag_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fired episodes of summed group lag above 50,000 for two minutes."""
     return alerts.alert_high_lag(_samples(spark, base_dir))
 
 
 def slow_batch_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fired episodes of mean batch time above 30 seconds for five minutes."""
     return alerts.alert_slow_batches(_samples(spark, base_dir))
 
 
 def stalled_offsets_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fired episodes of a zero five-minute offset rate for ten minutes."""
     return alerts.alert_stalled(_samples(spark, base_dir))
 
 
 def alert_rules_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fired episode of the three platform alert rules."""
     return alerts.evaluate_alert_rules(_samples(spark, base_dir))

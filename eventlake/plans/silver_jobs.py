@@ -120,51 +120,63 @@ def user_metrics_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def null_user_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver rows without a user id, for inspection."""
     return quality.null_rows(_silver(spark, base_dir), "user_id").drop("metadata")
 
 
 def out_of_domain_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver rows whose event type is present but not click, view or purchase."""
     return quality.out_of_domain_rows(_silver(spark, base_dir)).drop("metadata")
 
 
 def check_not_null_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blocking check: silver rows without a user id."""
     return quality.run_checks(_silver(spark, base_dir), [quality.not_null_check("user_id", quality.BLOCK)])
 
 
 def check_accepted_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warning check: silver rows with an event type outside the accepted list."""
     return quality.run_checks(_silver(spark, base_dir), [quality.accepted_values_check(severity=quality.WARN)])
 
 
 def check_min_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume check: silver holds more than 100 rows."""
     return quality.run_checks(_silver(spark, base_dir), [quality.row_count_check(100)])
 
 
 def check_silver_freshness(spark: SparkSession, base_dir: str, as_of: datetime = SILVER_END,
                            max_age: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Freshness check: the newest event is within ``max_age`` of ``as_of``."""
     return quality.run_checks(_silver(spark, base_dir), [quality.freshness_check(as_of, max_age)])
 
 
 def hourly_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly gate on silver: NULL users block, unknown types warn; unreadable blocks."""
     prepare_session(spark)
     return quality.quality_gate(spark, lambda: read_table(spark, table_path(base_dir, SILVER)))
 
 
 def data_quality_test_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-suite form of the silver checks, where both failures fail."""
     prepare_session(spark)
     return quality.test_suite(spark, lambda: read_table(spark, table_path(base_dir, SILVER)))
 
 
 def silver_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every silver row, counted."""
     return aggregates.row_count(_silver(spark, base_dir))
 
 
 def batch_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver events per one-minute window and event type."""
     return aggregates.window_counts(_silver(spark, base_dir))
 
 
 def top_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 users with most events, ranked."""
     return aggregates.top_users(_silver(spark, base_dir), 100)
 
 
 def daily_active_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and an estimate of distinct users per UTC day."""
     return aggregates.daily_active_users(_silver(spark, base_dir))

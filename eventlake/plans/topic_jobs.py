@@ -140,6 +140,7 @@ def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parsed_topic(spark: SparkSession, base_dir: str, keep_value: bool = False) -> DataFrame:
+    """Raw topic records parsed into event fields, keeping delivery coordinates."""
     return topic_profile.parse_topic(_topic(spark, base_dir), keep_value=keep_value)
 
 
@@ -150,50 +151,61 @@ def deduped_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_event_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each topic record's payload as event fields, event time and a malformed flag."""
     return parsed_topic(spark, base_dir).drop("broker_timestamp")
 
 
 def decode_mixed_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each topic record decoded as framed Avro or JSON, with the format found."""
     return decode_payloads(_topic(spark, base_dir))
 
 
 def enforce_event_contract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each topic record's contract verdict and sorted reason codes."""
     judged = validation.judge(parsed_topic(spark, base_dir))
     return judged.select("partition", "offset", "valid", "reasons")
 
 
 def dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One parsed topic row per event id, the earliest delivery kept."""
     return deduped_topic(spark, base_dir).select("event_id", "partition", "offset", "user_id", "event_type",
                                                  "timestamp")
 
 
 def insert_missing_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deduplicated topic rows whose event id silver does not hold yet."""
     source = dedupe_events(spark, base_dir)
     return insert_missing(source, load(spark, base_dir, SILVER), ["event_id"])
 
 
 def late_arrival_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per broker hour: records, with event time, more than ten minutes late, and ahead."""
     return topic_profile.late_arrivals(parsed_topic(spark, base_dir))
 
 
 def redelivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: records, NULL ids, distinct ids, repeats and ids shared with others."""
     return topic_profile.redeliveries(parsed_topic(spark, base_dir))
 
 
 def lateness_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate hourly quantiles of delivery delay in seconds."""
     return topic_profile.delivery_delay_quantiles(parsed_topic(spark, base_dir))
 
 
 def silver_completeness_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour of first delivery: topic ids, those landed in silver, and those missing."""
     return topic_profile.completeness_by_hour(parsed_topic(spark, base_dir), load(spark, base_dir, SILVER),
                                               SILVER_END)
 
 
 def window_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per window and type: deliveries, distinct events and the overcount."""
     return topic_profile.window_reconciliation(parsed_topic(spark, base_dir))
 
 
 def publish_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver events serialised as unkeyed JSON topic records."""
     return publish(load(spark, base_dir, SILVER))
 
 

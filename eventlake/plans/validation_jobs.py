@@ -91,10 +91,12 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def sla_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each validation run judged against the latency, lag and throughput SLAs."""
     return run_ops.evaluate_slas(load(spark, base_dir, VALIDATION_RUNS))
 
 
 def run_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's checks over its attempts combined with its SLA result."""
     runs, checks = _inputs(spark, base_dir)
     return run_ops.run_verdicts(runs, checks, run_ops.evaluate_slas(runs))
 
@@ -105,6 +107,7 @@ def history_table(spark: SparkSession, base_dir: str, append_path: str) -> Appen
 
 
 def append_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append one history row per run and return the whole history table."""
     runs, _ = _inputs(spark, base_dir)
     verdicts = run_verdicts(spark, base_dir)
     table = history_table(spark, base_dir, f"{new_work_dir(spark, 'run_history')}/appended")
@@ -112,14 +115,17 @@ def append_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Past runs in time order with a clock-time label."""
     return run_ops.history_trend(load(spark, base_dir, RUN_HISTORY))
 
 
 def failed_run_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaks of consecutive failed runs in history order."""
     return run_ops.failed_streaks(load(spark, base_dir, RUN_HISTORY))
 
 
 def run_retry_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs grouped by the attempt on which all checks first passed."""
     runs, checks = _inputs(spark, base_dir)
     return run_ops.retry_summary(runs, checks)
 
@@ -153,5 +159,6 @@ def run_platform_validation(spark: SparkSession, base_dir: str, work_dir: str) -
 
 
 def platform_validation_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The validation run: verdicts, history rows and one report per run."""
     reports, _ = run_platform_validation(spark, base_dir, new_work_dir(spark, "platform_validation"))
     return reports
