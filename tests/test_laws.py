@@ -266,3 +266,21 @@ def test_hourly_refresh_writes_only_when_the_gate_passes(spark, tmp_path):
     missing = {s: status for s, status, _ in run_hourly_refresh(spark, str(tmp_path / "absent"), snapshot, blocked,
                                                                 since, end)}
     assert missing["quality_gate"] == "blocked"
+
+
+def test_consolidated_silver_keeps_rows_and_ingests_nothing_twice(spark, tmp_path):
+    from eventlake.operators.topic_profile import parse_topic
+    from eventlake.sources.tables import table_path
+    from eventlake.streaming.silver import SilverSink, SilverTable, consolidate_silver
+
+    base = data_dir("odd")
+    table = SilverTable(landing=str(tmp_path / "landing"), base_paths=(table_path(base, SILVER),))
+    batch = parse_topic(load(spark, base, TOPIC))
+    SilverSink(table)(batch, 0)
+    before = table.read(spark)
+    merged = consolidate_silver(spark, table, str(tmp_path / "silver_v2"), str(tmp_path / "landing_v2"))
+    cols = ["event_id", "user_id", "event_type", "timestamp", "event_time"]
+    assert normalize_rows(merged.read(spark).select(*cols).collect(), cols) == normalize_rows(
+        before.select(*cols).collect(), cols)
+    SilverSink(merged)(batch, 0)
+    assert merged.landed(spark).count() == 0
