@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.config import new_work_dir
 from eventlake.contract import USER_ACTIVITY_VIEW
@@ -141,8 +142,11 @@ def feature_backfill_hourly(spark: SparkSession, base_dir: str, since: datetime
     """Catch the snapshot up one hour at a time; each hourly run reads only its own hour."""
     snapshot = load(spark, base_dir, ONLINE_FEATURES)
     root = new_work_dir(spark, "online_features_backfill")
-    staged = stage_by_hour(_rows(spark, base_dir), since, since + steps * step, f"{root}/by_hour")
-    hourly = spark.read.parquet(staged)
+    rows = _rows(spark, base_dir)
+    staged = stage_by_hour(rows, since, since + steps * step, f"{root}/by_hour")
+    # Read the hour label back as text, not as an inferred number.
+    schema = T.StructType(list(rows.schema.fields) + [T.StructField("event_hour", T.StringType())])
+    hourly = spark.read.schema(schema).parquet(staged)
     for k in range(steps):
         start = since + k * step
         label = (start.astimezone(timezone.utc)).strftime("%Y%m%d%H")

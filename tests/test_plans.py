@@ -41,3 +41,33 @@ def test_alert_rules_stay_in_the_jvm(spark):
     text = plan(monitoring_jobs.alert_rules_evaluation(spark, data_dir("sf0.001")))
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "NestedLoopJoin" not in text and "Cartesian" not in text
+
+
+def test_capped_micro_batch_merges_without_shuffling_stored_silver(spark, tmp_path):
+    from eventlake.operators.topic_profile import parse_topic
+    from eventlake.sources.tables import read_table, table_path
+    from eventlake.streaming.silver import SilverSink, SilverTable
+
+    base = data_dir("sf0.01")
+    batch = parse_topic(read_table(spark, table_path(base, "topic_records")).limit(2000))
+    sink = SilverSink(SilverTable(landing=str(tmp_path / "landing"), base_paths=(table_path(base, "silver_events"),)))
+    text = plan(sink.rows_to_land(batch, 0))
+    assert "SortMergeJoin" not in text
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text and "LeftAnti" in text
+    silver_scans = [line for line in text.splitlines() if "FileScan" in line and "silver_events" in line]
+    assert silver_scans and all("ReadSchema: struct<event_id:string>" in line for line in silver_scans)
+
+
+def test_backfill_steps_prune_to_their_hour(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from pyspark.sql import functions as F
+
+    from eventlake.plans.feature_jobs import _rows, stage_by_hour
+
+    start = datetime(2024, 3, 4, tzinfo=timezone.utc)
+    staged = stage_by_hour(_rows(spark, data_dir("sf0.001")), start, start + timedelta(hours=48),
+                           str(tmp_path / "by_hour"))
+    step = spark.read.parquet(staged).where(F.col("event_hour") == F.lit("2024030405"))
+    text = plan(step)
+    assert "PartitionFilters: [isnotnull(event_hour" in text and "2024030405" in text
