@@ -64,24 +64,31 @@ def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
     flagged rows does a second, schema-free probe tell the two apart.
     """
     text = payload_text("value")
+    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
     staged = records.select(
         *keep,
         F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS).alias("_p"),
         is_nonempty("value").alias("_nonempty"),
-        (is_nonempty("value") & (F.trim(text) == "")).alias("_blank"),
+        (stripped == "").alias("_blank"),
+        stripped.endswith("}").alias("_closed"),
         F.col("value").alias("_value"),
     )
     flagged = F.col(f"_p.{_CORRUPT}").isNotNull()
     probe = F.from_json(payload_text("_value"), _PROBE_SCHEMA, _JSON_OPTIONS)
-    is_object = F.when(~flagged, F.col("_nonempty") & ~F.col("_blank")).otherwise(probe[_CORRUPT].isNull())
-    staged = staged.withColumn("_object", is_object)
+    # One object: non-blank, closed by its final brace (the parser ignores
+    # trailing text), and, when the parser flagged it, readable by the probe.
+    structural = (
+        F.col("_nonempty") & ~F.col("_blank") & F.coalesce(F.col("_closed"), F.lit(False))
+        & F.when(~flagged, F.lit(True)).otherwise(probe[_CORRUPT].isNull())
+    )
+    staged = staged.withColumn("_object", structural)
     fields = [
         F.when(F.col("_object"), F.col(f"_p.{name}")).alias(name) for name in EVENT_SCHEMA.fieldNames()
     ]
     parsed = staged.select(
         *keep,
         *fields,
-        (F.col("_nonempty") & (flagged | F.col("_blank"))).alias("malformed"),
+        (F.col("_nonempty") & (flagged | ~F.col("_object"))).alias("malformed"),
         F.col("_object"),
     ).withColumn("event_time", event_time_from_millis(F.col("timestamp")))
     ordered = [*keep, *EVENT_SCHEMA.fieldNames(), "event_time", "malformed"]
