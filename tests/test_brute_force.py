@@ -84,3 +84,65 @@ def test_dedupe_keeps_the_earliest_delivery_of_a_hot_id(spark):
     for eid, ts, part, off, user in sorted(rows, key=lambda r: (r[1], r[2], r[3])):
         want.setdefault(eid, user)
     assert got == want
+
+
+def _rates_brute_force(samples, span=timedelta(minutes=5)):
+    """Per tick: pairs of consecutive distinct samples inside (t - span, t]; drops count their new value."""
+    out = {}
+    distinct = sorted(set(samples))
+    minutes = {(ts.replace(second=0, microsecond=0) + timedelta(minutes=k)) for ts, _ in distinct for k in range(7)}
+    for t in sorted(minutes):
+        inside = [(ts, v) for ts, v in distinct if t - span < ts <= t]
+        if len({ts for ts, _ in inside}) < 2:
+            continue
+        inc = sum((v2 - v1) if v2 >= v1 else v2 for (_, v1), (_, v2) in zip(inside, inside[1:]))
+        secs = (inside[-1][0] - inside[0][0]).total_seconds()
+        out[_naive(t)] = (inc, inc / secs)
+    return out
+
+
+def test_counter_rate_matches_brute_force(spark):
+    from eventlake.operators.timeseries import counter_rate
+
+    rng = random.Random(5)
+    samples, value, ts = [], 0.0, T0
+    for _ in range(120):
+        ts = ts + timedelta(seconds=rng.choice([0, 5, 15, 15, 15, 40, 200]))
+        value = 0.0 if rng.random() < 0.05 else value + rng.choice([0, 0, 3, 10])
+        samples.append((ts, value))
+        if rng.random() < 0.1:
+            samples.append((ts, value))  # an exact repeat
+    df = spark.createDataFrame([("c", {"p": "0"}, t, v) for t, v in samples],
+                               "metric string, labels map<string,string>, ts timestamp, value double")
+    got = {r["tick"]: (r["increase"], r["rate"]) for r in counter_rate(df, "c").collect()}
+    want = _rates_brute_force(samples)
+    assert got.keys() == want.keys()
+    for t, (inc, rate) in want.items():
+        assert abs(got[t][0] - inc) < 1e-9 and abs(got[t][1] - rate) < 1e-9
+
+
+def test_sustained_matches_brute_force(spark):
+    from eventlake.operators.timeseries import sustained
+
+    rng = random.Random(9)
+    flags = []
+    for series in ("a", "b"):
+        for m in range(300):
+            state = rng.choice([True, True, True, False, None])
+            if state is not None:
+                flags.append((series, T0 + timedelta(minutes=m), state))
+    df = spark.createDataFrame(flags, "series string, tick timestamp, flag boolean")
+    got = sorted((r["series"], r["active_at"], r["fired_at"], r["last_true_at"])
+                 for r in sustained(df, ["series"], timedelta(minutes=5)).collect())
+    want = []
+    for series in ("a", "b"):
+        true = sorted(t for s, t, f in flags if s == series and f)
+        run = []
+        for t in true + [None]:
+            if run and (t is None or t - run[-1] != timedelta(minutes=1)):
+                if run[-1] >= run[0] + timedelta(minutes=5):
+                    want.append((series, _naive(run[0]), _naive(run[0] + timedelta(minutes=5)), _naive(run[-1])))
+                run = []
+            if t is not None:
+                run.append(t)
+    assert got == sorted(want)
