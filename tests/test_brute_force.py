@@ -146,3 +146,33 @@ def test_sustained_matches_brute_force(spark):
             if t is not None:
                 run.append(t)
     assert got == sorted(want)
+
+
+def test_instant_values_match_brute_force(spark):
+    import math
+
+    from eventlake.operators.timeseries import instant_values
+
+    rng = random.Random(13)
+    samples, ts = [], T0
+    for _ in range(150):
+        ts = ts + timedelta(seconds=rng.choice([0, 7, 15, 15, 90, 400]))
+        value = float("nan") if rng.random() < 0.05 else float(rng.randrange(10))
+        samples.append((ts, value))
+    df = spark.createDataFrame([("g", {"i": "x"}, t, v) for t, v in samples],
+                               "metric string, labels map<string,string>, ts timestamp, value double")
+    got = {r["tick"]: r["value"] for r in instant_values(df, "g").collect()}
+
+    def rank(v):
+        return (1, 0.0) if math.isnan(v) else (0, v)
+
+    want = {}
+    ticks = {t.replace(second=0, microsecond=0) + timedelta(minutes=k) for t, _ in samples for k in range(6)}
+    for t in ticks:
+        inside = [(s, v) for s, v in samples if t - timedelta(minutes=5) < s <= t]
+        if inside:
+            newest = max(s for s, _ in inside)
+            want[_naive(t)] = max((v for s, v in inside if s == newest), key=rank)
+    assert got.keys() == want.keys()
+    for t, v in want.items():
+        assert (math.isnan(v) and math.isnan(got[t])) or got[t] == v
