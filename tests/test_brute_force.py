@@ -176,3 +176,22 @@ def test_instant_values_match_brute_force(spark):
     assert got.keys() == want.keys()
     for t, v in want.items():
         assert (math.isnan(v) and math.isnan(got[t])) or got[t] == v
+
+
+def test_hourly_folds_equal_one_fold(spark):
+    from eventlake.operators.features import materialize_incremental
+
+    rng = random.Random(21)
+    feats = _feature_rows(rng, 300)
+    snapshot_rows = [(f"u{i}", "view", -i, T0 - timedelta(hours=i), T0 - timedelta(hours=i), f"s{i}") for i in range(8)]
+    rows = spark.createDataFrame(feats, FEATURE_COLS)
+    snapshot = spark.createDataFrame(snapshot_rows + [("hot", "click", -1, T0, T0, "s-hot")], FEATURE_COLS)
+    start, hours = T0, 72
+    folded = snapshot
+    for k in range(0, hours, 6):
+        lo = start + timedelta(hours=k)
+        folded = materialize_incremental(rows, folded, lo, lo + timedelta(hours=6))
+    once = materialize_incremental(rows, snapshot, start, start + timedelta(hours=hours))
+    cols = once.columns
+    key = lambda r: tuple(str(r[c]) for c in cols)
+    assert sorted(map(key, folded.collect())) == sorted(map(key, once.collect()))
