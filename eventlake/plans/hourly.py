@@ -45,15 +45,20 @@ class HourlyTargets:
 
 
 def run_hourly_refresh(spark: SparkSession, silver_path: str, snapshot_path: str, targets: HourlyTargets,
-                       since: datetime, end: datetime) -> list[tuple[str, str, int]]:
-    """Gate, then rebuild user metrics and fold features, from one pinned read of silver."""
+                       since: datetime, end: datetime, cache: bool = False) -> list[tuple[str, str, int]]:
+    """Gate, then rebuild user metrics and fold features, all from one pinned read of silver.
+
+    The read is pinned by its file listing: one DataFrame is built once and
+    every step uses it, so files landed meanwhile are seen by none of them.
+    Each step still prunes columns and time ranges at the scan; ``cache``
+    additionally keeps the rows, which trades executor storage for scans.
+    """
     prepare_session(spark)
     try:
         silver = read_table(spark, silver_path)
     except Exception:
         return [("quality_gate", "blocked", 0), ("user_metrics", "skipped", 0), ("online_features", "skipped", 0)]
-    # One read of silver serves the gate and both outputs.
-    pinned = silver.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned = silver.persist(StorageLevel.MEMORY_AND_DISK) if cache else silver
     try:
         report = quality.run_checks(pinned, quality.hourly_gate_checks(), gate="gate")
         if not quality.gate_passed(report):
@@ -67,7 +72,8 @@ def run_hourly_refresh(spark: SparkSession, silver_path: str, snapshot_path: str
         return [("quality_gate", "passed", 0), ("user_metrics", "done", metrics_rows),
                 ("online_features", "done", feature_rows)]
     finally:
-        pinned.unpersist()
+        if cache:
+            pinned.unpersist()
 
 
 def hourly_batch_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -284,3 +284,14 @@ def test_consolidated_silver_keeps_rows_and_ingests_nothing_twice(spark, tmp_pat
         before.select(*cols).collect(), cols)
     SilverSink(merged)(batch, 0)
     assert merged.landed(spark).count() == 0
+
+
+def test_a_table_read_stays_pinned_to_its_files(spark, tmp_path):
+    from eventlake.sources.tables import read_table
+
+    path = str(tmp_path / "t")
+    spark.range(10).write.parquet(path)
+    pinned = read_table(spark, path)
+    spark.range(5).write.mode("append").parquet(path)
+    assert pinned.count() == 10
+    assert read_table(spark, path).count() == 15
