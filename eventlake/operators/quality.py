@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.contract import ACCEPTED_EVENT_TYPES
+from eventlake.sources.tables import READ_ERRORS
 
 CHECK_SCHEMA = T.StructType(
     [
@@ -119,7 +120,7 @@ def quality_gate(spark: SparkSession, load: Callable[[], DataFrame], checks: Seq
     """Run the gate over the table ``load`` returns; a table that cannot be read blocks."""
     try:
         df = load()
-    except Exception:
+    except READ_ERRORS:
         return unreadable_result(spark, gate, BLOCK)
     return run_checks(df, checks if checks is not None else hourly_gate_checks(), gate=gate)
 
@@ -134,6 +135,6 @@ def test_suite(spark: SparkSession, load: Callable[[], DataFrame]) -> DataFrame:
     """Test-suite form: both a NULL user and an unknown event type fail."""
     try:
         df = load()
-    except Exception:
+    except READ_ERRORS:
         return unreadable_result(spark, "read_silver", FAIL)
     return run_checks(df, [not_null_check("user_id", FAIL), accepted_values_check(severity=FAIL)])

@@ -13,7 +13,7 @@ from eventlake.config import new_work_dir, prepare_session
 from eventlake.operators import aggregates, features, quality
 from eventlake.plans.common import ONLINE_FEATURES, SILVER
 from eventlake.plans.feature_jobs import write_snapshot
-from eventlake.sources.tables import materialize_table, read_table, table_path
+from eventlake.sources.tables import READ_ERRORS, materialize_table, read_table, table_path
 
 
 # Step statuses of the hourly batch: the gate blocks on any NULL user; when it
@@ -56,7 +56,7 @@ def run_hourly_refresh(spark: SparkSession, silver_path: str, snapshot_path: str
     prepare_session(spark)
     try:
         silver = read_table(spark, silver_path)
-    except Exception:
+    except READ_ERRORS:
         return [("quality_gate", "blocked", 0), ("user_metrics", "skipped", 0), ("online_features", "skipped", 0)]
     pinned = silver.persist(StorageLevel.MEMORY_AND_DISK) if cache else silver
     try:

@@ -11,9 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# What opening a table that is missing or cannot be read raises.
+READ_ERRORS = (AnalysisException, Py4JJavaError, OSError)
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir`` (``<base>/<name>.parquet``)."""

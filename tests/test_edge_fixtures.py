@@ -141,3 +141,13 @@ def test_sla_boundaries(spark):
         "c": ("PASSED", "FAILED", "PASSED", False),
         "d": ("PASSED", "PASSED", "WARNING (No Traffic)", True),
     }
+
+
+def test_unreadable_silver_blocks_the_gate_and_fails_the_suite(spark, tmp_path):
+    from eventlake.sources.tables import read_table
+
+    missing = str(tmp_path / "no_such_table")
+    gate = [tuple(r) for r in quality.quality_gate(spark, lambda: read_table(spark, missing)).collect()]
+    assert gate == [("gate", "block", None, False)]
+    suite = [tuple(r) for r in quality.test_suite(spark, lambda: read_table(spark, missing)).collect()]
+    assert suite == [("read_silver", "fail", None, False)]
