@@ -20,6 +20,9 @@ _PROBE_SCHEMA = T.StructType([T.StructField("_probe", T.StringType()), T.StructF
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
+# JSON's whitespace characters (space, tab, line feed, carriage return) as a SQL literal.
+_JSON_SPACE = "' \\t\\n\\r'"
+
 # Largest |epoch milliseconds| that still fits a Spark timestamp.
 MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
@@ -64,15 +67,18 @@ def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
     flagged rows does a second, schema-free probe tell the two apart.
     """
     text = payload_text("value")
-    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
     staged = records.select(
         *keep,
         F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS).alias("_p"),
         is_nonempty("value").alias("_nonempty"),
-        (stripped == "").alias("_blank"),
-        stripped.endswith("}").alias("_closed"),
+        text.alias("_text"),
         F.col("value").alias("_value"),
     )
+    # Trim only JSON's own whitespace, and only from the ends of the text.
+    right_trimmed = F.expr(f"trim(TRAILING {_JSON_SPACE} FROM _text)")
+    staged = staged.withColumn("_blank", F.expr(f"trim(BOTH {_JSON_SPACE} FROM _text)") == "").withColumn(
+        "_closed", right_trimmed.endswith("}")
+    )
     flagged = F.col(f"_p.{_CORRUPT}").isNotNull()
     probe = F.from_json(payload_text("_value"), _PROBE_SCHEMA, _JSON_OPTIONS)
     # One object: non-blank, closed by its final brace (the parser ignores
@@ -85,7 +91,7 @@ def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
     fields = [
         F.when(F.col("_object"), F.col(f"_p.{name}")).alias(name) for name in EVENT_SCHEMA.fieldNames()
     ]
-    parsed = staged.select(
+    parsed = staged.drop("_text").select(
         *keep,
         *fields,
         (F.col("_nonempty") & (flagged | ~F.col("_object"))).alias("malformed"),
