@@ -73,7 +73,10 @@ def test_payload_parsing(spark):
         assert got[i]["event_id"] is None and not got[i]["malformed"]
     assert got[7]["event_id"] == got[7]["user_id"] == "\u00e9" and not got[7]["malformed"]
     assert got[7]["event_time"] == datetime(1970, 1, 1, 0, 0, 0, 5000)
-    for text in (b"null", b"[]", b"\n", b"{}garbage"):
+    for text in (b"{}\t\r\n", b"\t{}\n"):
+        one = parse_payloads(spark.createDataFrame([(0, text)], "offset long, value binary"), keep=("offset",)).first()
+        assert not one["malformed"], text
+    for text in (b"null", b"[]", b"\n", b"{}garbage", b"{}\x0c"):
         one = parse_payloads(spark.createDataFrame([(0, text)], "offset long, value binary"), keep=("offset",)).first()
         assert one["malformed"] and one["event_id"] is None, text
     # Truncated after every field was read: still not one JSON object.
