@@ -172,9 +172,9 @@ def _shingle_order(documents: DataFrame, size: int) -> np.ndarray:
         yield pd.DataFrame({"bucket": used.astype(np.int32), "n": counts[used]})
 
     sums = documents.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(
-        F.sum("n").alias("n")).toPandas()
-    order = np.zeros(ORDER_BUCKETS, np.int64)
-    order[sums["bucket"].to_numpy(np.int64)] = sums["n"]
+        F.sum("n").alias("n")).toArrow()
+    order = np.zeros(ORDER_BUCKETS, np.uint32)
+    order[sums["bucket"].to_numpy()] = np.minimum(sums["n"].to_numpy(), np.iinfo(np.uint32).max)
     return order
 
 
