@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_components
@@ -28,6 +28,7 @@ FANOUT = 16
 ORDER_BUCKETS = 1 << 20
 BLOCK_POINTS = 8192
 BLOCK_SHINGLES = 4_000_000
+SCREEN_BITS = 1 << 23
 _STEP, _FINISH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -61,7 +62,7 @@ class CountTree:
         self.order = np.lexsort((counts[:, 1], counts[:, 0], sizes))
         # Per level: the largest count of each group, and the smallest and largest size below.
         self.levels = [(counts[self.order], sizes[self.order], sizes[self.order])]
-        while len(self.levels[-1][0]) > 1:
+        while len(self.levels[-1][0]) > 1 and len(counts) > 2 * FANOUT:
             most, least_size, most_size = self.levels[-1]
             starts = np.arange(0, len(most), FANOUT)
             self.levels.append((np.maximum.reduceat(most, starts), np.minimum.reduceat(least_size, starts),
@@ -77,6 +78,11 @@ class CountTree:
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Arrays of pairs of points that the bound does not rule out."""
+        if len(self.order) <= 2 * FANOUT:  # a leaf or two: test all pairs at once
+            a, b = np.triu_indices(len(self.order), 1)
+            keep = self._possible(0, a, b)
+            yield self.order[a[keep]], self.order[b[keep]]
+            return
         top, fan = len(self.levels) - 1, np.arange(FANOUT)
         pending = [(top, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while pending:
@@ -123,28 +129,24 @@ def linked(sets: list[np.ndarray], percent: int) -> Union:
     return union
 
 
-def _runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Cut batches that are sorted by ``keys`` into one frame per key, across batch borders."""
-    open_: list[pd.DataFrame] = []
+def _runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """Cut batches that are sorted by ``keys`` into the columns of one key after another, across batch borders."""
+    open_: dict[str, np.ndarray] = {}
     for batch in batches:
         if not len(batch):
             continue
-        changes = np.zeros(len(batch), bool)
+        columns = {name: batch[name].to_numpy() for name in batch.columns}
+        if open_:
+            columns = {name: np.concatenate([open_[name], values]) for name, values in columns.items()}
+        changes = np.zeros(len(columns[keys[0]]) - 1, bool)
         for key in keys:
-            values = batch[key].to_numpy()
-            changes[1:] |= values[1:] != values[:-1]
-            changes[0] |= bool(open_) and open_[-1][key].iloc[-1] != values[0]
-        starts = np.flatnonzero(changes)
-        at = 0
-        for start in starts:
-            if start > at:
-                open_.append(batch.iloc[at:start])
-            if open_:
-                yield pd.concat(open_) if len(open_) > 1 else open_[0]
-            open_, at = [], start
-        open_.append(batch.iloc[at:])
+            changes |= columns[key][1:] != columns[key][:-1]
+        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+        for start, stop in zip(starts, starts[1:]):
+            yield {name: values[start:stop] for name, values in columns.items()}
+        open_ = {name: values[starts[-1]:] for name, values in columns.items()}
     if open_:
-        yield pd.concat(open_) if len(open_) > 1 else open_[0]
+        yield open_
 
 
 def _in_blocks(rows: DataFrame, key: str, total: Column, capacity: int) -> DataFrame:
@@ -154,7 +156,7 @@ def _in_blocks(rows: DataFrame, key: str, total: Column, capacity: int) -> DataF
     no task holds more than two chunks and no pair is missed.
     """
     chunks = F.ceil(total / capacity).cast("int")
-    own = F.pmod(F.xxhash64("node", F.lit(1)), chunks).cast("int")
+    own = F.pmod(F.xxhash64("id", F.lit(1)), chunks).cast("int")
     dealt = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
     placed = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
     return placed.drop("own", "other").repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
@@ -202,22 +204,34 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """``token``, ``id`` and ``members`` for leading shingles that several sets share.
+
+    Shingles of one passage mostly lead to the same sets; one of them stands for
+    all with equal members.
+    """
+    postings = sets.select("id", F.explode("prefix").alias("token"))
+    shared = staged(postings.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("token"))).where(
+        "members > 1"), "postings")
+    members = shared.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+    return shared.join(members.groupBy("n", "x", "y").agg(F.min("token").alias("token")).select("token"), "token")
+
+
 def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets which share a leading shingle and which the count bound allows."""
-    postings = sets.select("node", F.explode("prefix").alias("token"))
-    shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = staged(postings.join(shared, "token"), "postings").join(sets.select("node", "counts"), "node")
+    met = _shared_postings(sets).join(sets.select("id", "counts"), "id")
 
     def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers: dict[bytes, int] = {}
+        numbers: dict[int, int] = {}
         known = Union()
         for block in _runs(batches, ["token", "low", "high"]):
-            nodes = block["node"].tolist()
-            for node in nodes:
-                if node not in numbers:
-                    numbers[node] = len(known.parent)
+            names = block["id"].tolist()
+            for name in names:
+                if name not in numbers:
+                    numbers[name] = len(known.parent)
                     known.parent.append(len(known.parent))
-            ids = [numbers[node] for node in nodes]
+            ids = [numbers[name] for name in names]
             if len({known.root(i) for i in ids}) < 2:
                 continue
             counts = np.frombuffer(b"".join(block["counts"]), np.int32).reshape(-1, GROUPS)
@@ -226,31 +240,52 @@ def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
                 for i, j in zip(a.tolist(), b.tolist()):
                     if known.root(ids[i]) != known.root(ids[j]):
                         known.join(ids[i], ids[j])
-                        links.append((nodes[i], nodes[j]))
+                        links.append((names[i], names[j]))
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
 
     blocks = _in_blocks(met, "token", F.col("members"), BLOCK_POINTS)
-    return blocks.select("token", "low", "high", "node", "counts").mapInPandas(connect, "a binary, b binary")
+    return blocks.select("token", "low", "high", "id", "counts").mapInPandas(connect, "a long, b long")
+
+
+def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted rows with their texts.
+
+    A bitmap of ``SCREEN_BITS`` bits, of the same size for any input, keeps most
+    other texts from moving to the join.
+    """
+    slot = F.pmod(F.col("row_key"), F.lit(SCREEN_BITS)).cast("int").alias("slot")
+    slots = wanted.select(slot).distinct().toArrow()["slot"].to_numpy()
+    bitmap = np.zeros(SCREEN_BITS, bool)
+    bitmap[slots] = True
+    screen = documents.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+
+    @F.pandas_udf("boolean")
+    def possible(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((screen.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    keyed = documents.select(_row_key(), "text").withColumn("slot", slot)
+    return keyed.where(possible("slot")).drop("slot").join(wanted, "row_key").dropDuplicates(["row_key"])
 
 
 def _verified_links(documents: DataFrame, sets: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that connect exactly the candidate sets whose similarity reaches the threshold, through others or not."""
-    grouped = connected_components(candidates).join(sets.select("node", "n_shingles", "row_key"), "node")
+    grouped = connected_components(candidates).withColumnRenamed("node", "id").join(
+        sets.select("id", "n_shingles", "row_key"), "id")
     totals = grouped.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    wanted = staged(grouped.join(totals, "component"), "wanted")
-    texts = documents.select(_row_key(), "text").join(wanted, "row_key").dropDuplicates(["row_key"])
+    texts = _texts_of(documents, staged(grouped.join(totals, "component"), "wanted"))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _runs(batches, ["component", "low", "high"]):
-            nodes = block["node"].tolist()
+            names = block["id"].tolist()
             union = linked([shingles(text, size) for text in block["text"]], percent)
-            links = [(node, nodes[union.root(i)]) for i, node in enumerate(nodes) if union.root(i) != i]
+            links = [(name, names[union.root(i)]) for i, name in enumerate(names) if union.root(i) != i]
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
 
     blocks = _in_blocks(texts, "component", F.col("total"), BLOCK_SHINGLES)
-    return blocks.select("component", "low", "high", "node", "text").mapInPandas(verify, "a binary, b binary")
+    return blocks.select("component", "low", "high", "id", "text").mapInPandas(verify, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -263,12 +298,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     rows = _sketches(documents, size, percent)
     sets = staged(rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min(F.struct("row_key", "n_shingles", "counts", "prefix")).alias("s")).select("node", "s.*"), "sets")
+        F.min(F.struct("row_key", "n_shingles", "counts", "prefix")).alias("s")).select(
+            F.monotonically_increasing_id().alias("id"), "node", "s.*"), "sets")
     links = staged(_verified_links(documents, sets, _candidate_links(sets, percent), size, percent), "near_links")
-    found = connected_components(links)
-    placed = rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    placed = staged(placed.select("doc_id", "n_shingles", "component"), "placed")
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    found = groups.join(sets.select("id", "node"), "id").select("node", F.col("component").cast("string").cast("binary").alias("component"))
+    placed = staged(rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")), "placed")
     least = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(
