@@ -26,7 +26,7 @@ def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
 
 
 class BinaryFuseFilter:
-    """A static filter of about nine bits a key; no key it was built on is ever missed."""
+    """A static filter of nine to ten bits a key; no key it was built on is ever missed."""
 
     def __init__(self, seed: int, segment: int, prints: np.ndarray):
         self.seed, self.segment, self.prints = seed, segment, prints
