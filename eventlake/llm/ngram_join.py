@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_components
-from eventlake.llm.staging import staged
+from eventlake.llm.staging import staged, temporary_tables
 
 GROUPS = 64
 FANOUT = 16
@@ -296,15 +296,19 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     reachable by links.  Documents without words are linked with nothing.  Equal
     sets are compared once, whatever the number of copies.
     """
-    rows = _sketches(documents, size, percent)
-    sets = staged(rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min(F.struct("row_key", "n_shingles", "counts", "prefix")).alias("s")).select(
-            F.monotonically_increasing_id().alias("id"), "node", "s.*"), "sets")
-    links = staged(_verified_links(documents, sets, _candidate_links(sets, percent), size, percent), "near_links")
-    groups = connected_components(links).withColumnRenamed("node", "id")
-    found = groups.join(sets.select("id", "node"), "id").select("node", F.col("component").cast("string").cast("binary").alias("component"))
-    placed = staged(rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")), "placed")
+    with temporary_tables(documents.sparkSession):
+        with temporary_tables(documents.sparkSession):
+            sketches = _sketches(documents, size, percent)
+            rows = staged(sketches.select("doc_id", "n_shingles", "node"), "rows", keep=True)
+            sets = staged(sketches.where("n_shingles > 0").groupBy("node").agg(
+                F.min(F.struct("row_key", "n_shingles", "counts", "prefix")).alias("s")).select(
+                    F.monotonically_increasing_id().alias("id"), "node", "s.*"), "sets", keep=True)
+        links = staged(_verified_links(documents, sets, _candidate_links(sets, percent), size, percent), "near_links")
+        groups = connected_components(links).withColumnRenamed("node", "id")
+        found = groups.join(sets.select("id", "node"), "id").select(
+            "node", F.col("component").cast("string").cast("binary").alias("component"))
+        placed = staged(rows.join(found, "node", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")), "placed", keep=True)
     least = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.config import new_work_dir
@@ -10,16 +13,39 @@ from eventlake.config import new_work_dir
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared scratch root and read it back.
 
-    Cuts the lineage, so a lost executor never makes later steps start over.
+    Cuts the lineage, so a lost executor never makes later steps start over.  With
+    ``keep`` the table outlives the innermost block of ``temporary_tables``.
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if _scopes[:len(_scopes) - keep]:
+        _scopes[len(_scopes) - 1 - keep].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_scopes: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``staged`` writes inside this block when it ends.
+
+    Only folders made in the block go; what outlives it is staged with ``keep``.
+    """
+    made: list[str] = []
+    _scopes.append(made)
+    try:
+        yield
+    finally:
+        _scopes.pop()
+        for path in made:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays as it is."""
     return F.translate(text, _UPPER, _UPPER.lower())
