@@ -36,8 +36,9 @@ def use_rocksdb_state_store(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session), a private folder is created
-    and registered so that later calls agree on it.
+    When the setting is absent, a local session gets a private folder, registered
+    so that later calls agree on it.  A cluster's executors would not share one,
+    so there the missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="eventlake-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.validation import judge, with_metadata_default
-from eventlake.streaming.silver import SilverSink, SilverTable
+from eventlake.streaming.silver import SilverSink, SilverTable, batch_folder
 
 
 class QuarantineSink:
     """``foreachBatch`` writer: judge each record, land valid rows, keep rejects with raw bytes.
 
-    Rejects of batch ``n`` overwrite ``quarantine/ingest_batch=n``, so a
+    Rejects of a micro-batch overwrite that batch's own folder, so a
     replayed batch never quarantines a record twice.
     """
 
@@ -26,6 +26,6 @@ class QuarantineSink:
             valid = with_metadata_default(judged.where(F.col("valid")))
             self.silver(valid.drop("reasons", "valid"), batch_id)
             rejected = judged.where(~F.col("valid")).select("partition", "offset", "value", "reasons")
-            rejected.write.mode("overwrite").parquet(f"{self.quarantine.rstrip('/')}/ingest_batch={batch_id}")
+            rejected.write.mode("overwrite").parquet(batch_folder(batch.sparkSession, self.quarantine, batch_id))
         finally:
             judged.unpersist()

@@ -154,21 +154,38 @@ def test_throttled_batches_respect_the_record_cap(spark):
     assert sum(r["rows_added"] for r in rows) == expected
 
 
-def test_merge_horizon_limits_the_ids_a_merge_reads(spark, tmp_path):
-    from datetime import datetime, timedelta, timezone
+def test_progress_report_holds_every_batch(spark):
+    from eventlake.plans.streaming_jobs import throttled_ingest_batches
+
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, 3)
+    try:
+        rows = throttled_ingest_batches(spark, data_dir("sf0.01"), max_records=300).collect()
+    finally:
+        spark.conf.set(kept, before)
+    assert len(rows) > 10
+    assert sum(r["records"] for r in rows) == load(spark, data_dir("sf0.01"), TOPIC).count()
+
+
+def test_new_checkpoint_keeps_what_an_earlier_query_landed(spark, tmp_path):
+    from eventlake.streaming.silver import SilverSink, SilverTable
+
+    table = SilverTable(landing=str(tmp_path / "landing"))
+    records = load(spark, data_dir("sf0.001"), TOPIC)
+    from eventlake.operators.topic_profile import parse_topic
 
-    from eventlake.contract import SILVER_SCHEMA
-    from eventlake.streaming.silver import SilverTable
-
-    old = datetime(2020, 1, 1, tzinfo=timezone.utc)
-    base = spark.createDataFrame([("e1", "u", "view", 1, {}, old, old)], SILVER_SCHEMA)
-    base_path = str(tmp_path / "base")
-    base.write.parquet(base_path)
-    exact = SilverTable(landing=str(tmp_path / "landing"), base_paths=(base_path,))
-    bounded = SilverTable(landing=str(tmp_path / "landing"), base_paths=(base_path,),
-                          merge_horizon=timedelta(days=7))
-    assert [r[0] for r in exact.stored_ids(spark).collect()] == ["e1"]
-    assert bounded.stored_ids(spark).count() == 0
+    ids = set()
+    for part in (0, 1):
+        source = str(tmp_path / f"source{part}")
+        records.where(F.col("offset") % 2 == part).write.parquet(source)
+        stream = parse_topic(spark.readStream.schema(records.schema).parquet(source))
+        stream.writeStream.foreachBatch(SilverSink(table)).option(
+            "checkpointLocation", str(tmp_path / f"checkpoint{part}")).trigger(availableNow=True).start().awaitTermination()
+        landed = {r[0] for r in table.landed(spark).select("event_id").collect()}
+        assert landed > ids
+        ids = landed
+    assert table.landed(spark).count() == len(ids)
 
 
 def test_compaction_turns_many_small_files_into_few(spark, tmp_path):
