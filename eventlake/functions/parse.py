@@ -14,14 +14,16 @@ _CORRUPT = "_corrupt_record"
 # text when a field cannot be converted or the text is not one JSON object.
 _PARSE_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
 
-# A schema whose only field accepts any JSON value: the corrupt column is then
-# set only when the text itself is not one JSON object.
-_PROBE_SCHEMA = T.StructType([T.StructField("_probe", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# A field's name followed by a number with a fraction or an exponent.
+_DECIMAL_FIELD = (
+    r'(?<=[{,][ \t\n\r]{0,8})("[^"\\]*+(?:\\.[^"\\]*+)*+"[ \t\n\r]*+:[ \t\n\r]*+)'
+    r"(-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++))(?=[ \t\n\r]*+[,}])"
+)
 
-# JSON's whitespace characters (space, tab, line feed, carriage return) as a SQL literal.
-_JSON_SPACE = "' \\t\\n\\r'"
+# JSON's whitespace characters (space, tab, line feed, carriage return).
+_JSON_SPACE = " \t\n\r"
 
 # Largest |epoch milliseconds| that still fits a Spark timestamp.
 MAX_EPOCH_MILLIS = 9_223_372_036_854_775
@@ -38,11 +40,20 @@ def is_nonempty(value: Column | str = "value") -> Column:
     return col.isNotNull() & (F.length(col) > 0)
 
 
-def is_json_object(value: Column | str = "value") -> Column:
-    """True when the payload is one JSON object, whatever its fields hold."""
-    text = payload_text(value)
-    probe = F.from_json(text, _PROBE_SCHEMA, _JSON_OPTIONS)
-    return is_nonempty(value) & (F.trim(text) != "") & probe[_CORRUPT].isNull()
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object, whatever its fields hold.
+
+    The JSON parser stops at the end of the first value and ignores the rest.
+    As the first of two elements of an array, the text must be one whole value.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<_probe:string>>", _JSON_OPTIONS)
+    bare = F.btrim(text, F.lit(_JSON_SPACE))
+    return F.coalesce(bare.startswith("{") & bare.endswith("}") & (F.size(elements) == 2), F.lit(False))
+
+
+def with_literal_numbers(text: Column) -> Column:
+    """Quote numbers such as ``1.50`` or ``1e3``, which the parser would otherwise rewrite when read as text."""
+    return F.regexp_replace(text, _DECIMAL_FIELD, '$1"$2"')
 
 
 def event_time_from_millis(millis: Column | str = "timestamp") -> Column:
@@ -63,35 +74,19 @@ def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
     ``keep`` are carried through; ``object_flag`` names an optional column
     telling whether the value is one JSON object.
 
-    The parser flags both broken text and fields of the wrong type; only for
-    flagged rows does a second, schema-free probe tell the two apart.
     """
     text = payload_text("value")
     staged = records.select(
         *keep,
-        F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS).alias("_p"),
+        F.from_json(with_literal_numbers(text), _PARSE_SCHEMA, _JSON_OPTIONS).alias("_p"),
         is_nonempty("value").alias("_nonempty"),
-        text.alias("_text"),
-        F.col("value").alias("_value"),
-    )
-    # Trim only JSON's own whitespace, and only from the ends of the text.
-    right_trimmed = F.expr(f"trim(TRAILING {_JSON_SPACE} FROM _text)")
-    staged = staged.withColumn("_blank", F.expr(f"trim(BOTH {_JSON_SPACE} FROM _text)") == "").withColumn(
-        "_closed", right_trimmed.endswith("}")
+        is_json_object(text).alias("_object"),
     )
     flagged = F.col(f"_p.{_CORRUPT}").isNotNull()
-    probe = F.from_json(payload_text("_value"), _PROBE_SCHEMA, _JSON_OPTIONS)
-    # One object: non-blank, closed by its final brace (the parser ignores
-    # trailing text), and, when the parser flagged it, readable by the probe.
-    structural = (
-        F.col("_nonempty") & ~F.col("_blank") & F.coalesce(F.col("_closed"), F.lit(False))
-        & F.when(~flagged, F.lit(True)).otherwise(probe[_CORRUPT].isNull())
-    )
-    staged = staged.withColumn("_object", structural)
     fields = [
         F.when(F.col("_object"), F.col(f"_p.{name}")).alias(name) for name in EVENT_SCHEMA.fieldNames()
     ]
-    parsed = staged.drop("_text").select(
+    parsed = staged.select(
         *keep,
         *fields,
         (F.col("_nonempty") & (flagged | ~F.col("_object"))).alias("malformed"),

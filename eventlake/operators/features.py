@@ -71,6 +71,20 @@ def _micros(col: Column) -> Column:
     return F.unix_micros(col)
 
 
+def requested_rows(features: DataFrame, entities: DataFrame, view: FeatureView, entity_time: str) -> DataFrame:
+    """Feature rows that some entity row can reach: its key, from one TTL before the first to the last time.
+
+    The two times are looked up first (one row), so the filter on them prunes the feature scan.
+    """
+    asked = entities.where(F.col(view.entity).isNotNull() & F.col(entity_time).isNotNull())
+    first, last = asked.agg(F.min(_micros(F.col(entity_time))), F.max(_micros(F.col(entity_time)))).first()
+    if first is None:
+        return features.where(F.lit(False))
+    start = F.timestamp_micros(F.lit(first)) - F.lit(view.ttl)
+    within = features.where(F.col(view.event_time).between(start, F.timestamp_micros(F.lit(last))))
+    return within.join(asked.select(view.entity).distinct(), view.entity, "left_semi")
+
+
 def point_in_time_join(entities: DataFrame, features: DataFrame, view: FeatureView = USER_ACTIVITY_VIEW,
                        entity_time: str = "event_timestamp", entity_key: str = "request_id",
                        bucket: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -90,7 +104,7 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, view: FeatureVi
     values = _value_columns(view)
     feature_struct = F.struct(*[F.col(c) for c in values])
 
-    feats = features.select(*view.columns).withColumn(
+    feats = requested_rows(features, entities, view, entity_time).select(*view.columns).withColumn(
         "_b", F.floor(_micros(F.col(view.event_time)) / F.lit(bucket_us)).cast("long")
     )
     ents = entities.select(F.col(entity_key), F.col(key), F.col(entity_time))
@@ -103,7 +117,8 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, view: FeatureVi
     # Same total order as ``_newness``: the view's order, then the features.
     order_cols = [c for c in view.order_columns + list(view.features) if c != view.event_time]
     order_cols = list(dict.fromkeys(order_cols))
-    feature_side = feats.select(
+    own_rows = feats.join(keyed.select(key, "_b").distinct(), [key, "_b"], "left_semi")
+    feature_side = own_rows.select(
         key, "_b", F.col(view.event_time).alias("_t"), F.lit(0).alias("_kind"),
         *[F.col(c).alias(f"_o_{c}") for c in order_cols],
         feature_struct.alias("_feat"),

@@ -10,12 +10,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.contract import ACCEPTED_EVENT_TYPES
-from eventlake.sources.tables import READ_ERRORS
+from eventlake.sources.tables import READ_ERRORS, is_damaged_file
 
 CHECK_SCHEMA = T.StructType(
     [
@@ -110,6 +111,16 @@ def unreadable_result(spark: SparkSession, check: str, severity: str) -> DataFra
     return spark.createDataFrame([(check, severity, None, False)], CHECK_SCHEMA)
 
 
+def evaluated(spark: SparkSession, report: DataFrame, check: str, severity: str) -> DataFrame:
+    """The report with its few rows computed now: a damaged data file shows only while it is scanned."""
+    try:
+        return spark.createDataFrame(report.collect(), CHECK_SCHEMA)
+    except Py4JJavaError as error:
+        if not is_damaged_file(error):
+            raise
+        return unreadable_result(spark, check, severity)
+
+
 def hourly_gate_checks() -> list[Check]:
     """The hourly gate: NULL users block, unknown event types only warn."""
     return [not_null_check("user_id", BLOCK), accepted_values_check(severity=WARN)]
@@ -122,7 +133,8 @@ def quality_gate(spark: SparkSession, load: Callable[[], DataFrame], checks: Seq
         df = load()
     except READ_ERRORS:
         return unreadable_result(spark, gate, BLOCK)
-    return run_checks(df, checks if checks is not None else hourly_gate_checks(), gate=gate)
+    report = run_checks(df, checks if checks is not None else hourly_gate_checks(), gate=gate)
+    return evaluated(spark, report, gate, BLOCK)
 
 
 def gate_passed(report: DataFrame, gate: str = "gate") -> bool:
@@ -137,4 +149,5 @@ def test_suite(spark: SparkSession, load: Callable[[], DataFrame]) -> DataFrame:
         df = load()
     except READ_ERRORS:
         return unreadable_result(spark, "read_silver", FAIL)
-    return run_checks(df, [not_null_check("user_id", FAIL), accepted_values_check(severity=FAIL)])
+    report = run_checks(df, [not_null_check("user_id", FAIL), accepted_values_check(severity=FAIL)])
+    return evaluated(spark, report, "read_silver", FAIL)

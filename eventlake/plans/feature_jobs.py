@@ -127,13 +127,13 @@ def feature_materialize_incremental(spark: SparkSession, base_dir: str, since: d
 def stage_by_hour(rows: DataFrame, start: datetime, end: datetime, path: str) -> str:
     """Write the feature rows of ``[start, end)`` once, partitioned by UTC event hour.
 
-    One scan of silver serves every hourly step; each step then reads only
+    Spark splits a large hour over several tasks.  One scan of silver serves every hourly step; each step then reads only
     its own hour's folder, whatever silver's file layout.
     """
     view = USER_ACTIVITY_VIEW
     hour = F.date_format(F.date_trunc("hour", view.event_time), "yyyyMMddHH")
     in_range = rows.where(features.in_range(view, start, end)).withColumn("event_hour", hour)
-    in_range.repartition("event_hour").write.partitionBy("event_hour").mode("errorifexists").parquet(path)
+    in_range.hint("rebalance", "event_hour").write.partitionBy("event_hour").mode("errorifexists").parquet(path)
     return path
 
 

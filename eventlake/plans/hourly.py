@@ -13,7 +13,7 @@ from eventlake.config import new_work_dir, prepare_session
 from eventlake.operators import aggregates, features, quality
 from eventlake.plans.common import ONLINE_FEATURES, SILVER
 from eventlake.plans.feature_jobs import write_snapshot
-from eventlake.sources.tables import READ_ERRORS, materialize_table, read_table, table_path
+from eventlake.sources.tables import READ_ERRORS, has_data_files, materialize_table, read_table, table_path
 
 
 # Step statuses of the hourly batch: the gate blocks on any NULL user; when it
@@ -60,14 +60,16 @@ def run_hourly_refresh(spark: SparkSession, silver_path: str, snapshot_path: str
         return [("quality_gate", "blocked", 0), ("user_metrics", "skipped", 0), ("online_features", "skipped", 0)]
     pinned = silver.persist(StorageLevel.MEMORY_AND_DISK) if cache else silver
     try:
-        report = quality.run_checks(pinned, quality.hourly_gate_checks(), gate="gate")
+        report = quality.quality_gate(spark, lambda: pinned)
         if not quality.gate_passed(report):
             return [("quality_gate", "blocked", 0), ("user_metrics", "skipped", 0),
                     ("online_features", "skipped", 0)]
         metrics_path = materialize_table(aggregates.user_metrics(pinned), targets.user_metrics)
         metrics_rows = read_table(spark, metrics_path).count()
-        snapshot = read_table(spark, snapshot_path)
-        folded = features.materialize_incremental(features.feature_view_rows(pinned), snapshot, since, end)
+        rows = features.feature_view_rows(pinned)
+        # A first run has no snapshot to build on.
+        snapshot = read_table(spark, snapshot_path) if has_data_files(spark, snapshot_path) else rows.limit(0)
+        folded = features.materialize_incremental(rows, snapshot, since, end)
         feature_rows = write_snapshot(spark, folded, targets.online_features, end).count()
         return [("quality_gate", "passed", 0), ("user_metrics", "done", metrics_rows),
                 ("online_features", "done", feature_rows)]

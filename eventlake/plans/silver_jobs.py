@@ -14,16 +14,6 @@ from eventlake.sources.tables import materialize_table, table_path, read_table
 
 SILVER_END = datetime(2024, 3, 6, tzinfo=timezone.utc)
 
-# Per-user activity from silver; NULL users form one group.
-USER_METRICS_SQL = """
-SELECT user_id,
-       COUNT(event_id) AS total_events,
-       COUNT(CASE WHEN event_type = 'purchase' THEN 1 END) AS total_purchases,
-       MAX(event_time) AS last_active
-FROM silver_events
-GROUP BY user_id
-"""
-
 NULL_USER_ROWS_SQL = """
 SELECT event_id, user_id, event_type, "timestamp", ingestion_timestamp, event_time
 FROM silver_events WHERE user_id IS NULL

@@ -158,6 +158,18 @@ def run_platform_validation(spark: SparkSession, base_dir: str, work_dir: str) -
     return written, failed
 
 
+class ValidationFailed(RuntimeError):
+    """At least one validated run failed its checks or SLAs."""
+
+
+def validate_platform(spark: SparkSession, base_dir: str, work_dir: str) -> DataFrame:
+    """The scheduled job: as ``run_platform_validation``, but a failed run raises, once everything is written."""
+    reports, failed = run_platform_validation(spark, base_dir, work_dir)
+    if failed:
+        raise ValidationFailed(f"failed runs are listed in {work_dir}/reports")
+    return reports
+
+
 def platform_validation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The validation run: verdicts, history rows and one report per run."""
     reports, _ = run_platform_validation(spark, base_dir, new_work_dir(spark, "platform_validation"))

@@ -20,6 +20,11 @@ from pyspark.sql import types as T
 READ_ERRORS = (AnalysisException, Py4JJavaError, OSError)
 
 
+def is_damaged_file(error: Py4JJavaError) -> bool:
+    """Whether a Spark job failed because a data file cannot be read."""
+    return "FAILED_READ_FILE" in str(error) or "CANNOT_READ_FILE_FOOTER" in str(error)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir`` (``<base>/<name>.parquet``)."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -104,13 +109,10 @@ class AppendOnlyTable:
     schema: T.StructType | None = None
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(self.base_paths) or has_data_files(spark, self.append_path)
+        return bool(self.paths(spark))
 
     def paths(self, spark: SparkSession) -> list[str]:
-        found = list(self.base_paths)
-        if has_data_files(spark, self.append_path):
-            found.append(self.append_path)
-        return found
+        return [p for p in (*self.base_paths, self.append_path) if has_data_files(spark, p)]
 
     def read(self, spark: SparkSession, merge_schema: bool = True) -> DataFrame:
         paths = self.paths(spark)

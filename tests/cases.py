@@ -7,12 +7,12 @@ from eventlake.plans import silver_jobs as sj
 from eventlake.plans import streaming_jobs as st
 from eventlake.plans import topic_jobs as tj
 from eventlake.plans import validation_jobs as vj
+from eventlake.plans import visit_jobs
 
 TABLES = ["silver_events", "topic_records", "feature_requests", "online_features", "metric_samples",
           "validation_runs", "check_results", "run_history"]
 
 SQL_CASES = {
-    "user_metrics": (sj.gold_user_metrics, sj.USER_METRICS_SQL),
     "null_user_rows": (sj.null_user_rows, sj.NULL_USER_ROWS_SQL),
     "out_of_domain": (sj.out_of_domain_event_types, sj.OUT_OF_DOMAIN_ROWS_SQL),
     "not_null_check": (sj.check_not_null_user, sj.NOT_NULL_USER_CHECK_SQL),
@@ -61,6 +61,8 @@ SQL_CASES = {
     "retry_summary": (vj.run_retry_summary, vj.RETRY_SUMMARY_SQL),
     "platform_reports": (vj.platform_validation_run, vj.PLATFORM_REPORT_SQL),
     "hourly_refresh": (hourly.hourly_batch_refresh, hourly.HOURLY_REFRESH_SQL),
+    "sessions": (visit_jobs.user_sessions, visit_jobs.USER_SESSIONS_SQL),
+    "retention": (visit_jobs.weekly_user_retention, visit_jobs.WEEKLY_RETENTION_SQL),
     "maintenance": (maintenance.daily_table_maintenance, maintenance.MAINTENANCE_COUNTS_SQL),
     "gold_stream": (st.gold_window_stream, st.GOLD_WINDOWS_SQL),
     "gold_stream_deduped": (st.gold_window_stream_deduped, st.GOLD_WINDOWS_DEDUPED_SQL),

@@ -3,7 +3,9 @@
 import contextlib
 import io
 
+from eventlake.operators import quality
 from eventlake.plans import feature_jobs, monitoring_jobs, silver_jobs
+from eventlake.plans.common import SILVER, load
 from frames import data_dir
 
 
@@ -27,7 +29,8 @@ def test_null_user_filter_reaches_the_scan(spark):
 
 
 def test_gate_scans_silver_once(spark):
-    text = plan(silver_jobs.hourly_quality_gate(spark, data_dir("sf0.001")))
+    silver = load(spark, data_dir("sf0.001"), SILVER)
+    text = plan(quality.run_checks(silver, quality.hourly_gate_checks(), gate="gate"))
     assert text.count("FileScan parquet") == 1
 
 
