@@ -35,7 +35,7 @@ REPORTING = frozenset("said says say wrote writes called calls quote quoted quot
 class LexiconTrie:
     """Terms with their weights; whole words end in ``$``, anything else is a stem.
 
-    ``innocent`` words are no misspellings, however near to a term.
+    ``innocent`` words are neither misspellings nor forms of a stem, however near to a term.
     """
 
     def __init__(self, terms: dict[str, float], innocent: frozenset[str] = frozenset()):
@@ -59,9 +59,11 @@ class LexiconTrie:
         """How surely this word is abusive: 0 for words near no term."""
         if word in self.words:
             return self.words[word]
+        if word in self.innocent:
+            return 0.0
         if self.stem_starts and word.startswith(self.stem_starts):
             return max(w for stem, w in self.stems.items() if word.startswith(stem))
-        if word not in self.innocent and SHORTEST_FUZZY - 1 <= len(word) <= self.longest and (word.startswith(self.starts) or word.endswith(self.ends)):
+        if SHORTEST_FUZZY - 1 <= len(word) <= self.longest and (word.startswith(self.starts) or word.endswith(self.ends)):
             return FUZZY_WEIGHT * max((self.words[t] for t in self.within_one_edit(word)), default=0.0)
         return 0.0
 
@@ -92,6 +94,10 @@ class LexiconTrie:
         return found
 
 
+# The share of toxic texts among those that hold a term, were both kinds equally many, from which it counts as abusive.
+PURITY = 0.8
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     trie: LexiconTrie
@@ -154,7 +160,7 @@ def _holders(texts: list[str], wanted: set[str] | None = None) -> Counter:
     return counts
 
 
-def learn_lexicon(examples: list[tuple[str, int]], purity: float = 0.8) -> dict[str, float]:
+def learn_lexicon(examples: list[tuple[str, int]], purity: float = PURITY) -> dict[str, float]:
     """Pick the terms that together explain the toxic examples and hardly occur in the others.
 
     A term needs enough toxic texts that none of all the terms tried would reach
@@ -211,12 +217,25 @@ def _repeated_weight(toxic: list[int], clean: list[int]) -> float:
 
 
 def learn_trie(examples: list[tuple[str, int]]) -> LexiconTrie:
-    """The learned terms; words near them that occur in clean examples are innocent."""
+    """The learned terms; words near them that occur in clean examples are innocent.
+
+    So are common words that merely begin like an abusive stem: what the examples say
+    about the whole word counts more than what they say about its beginning.
+    """
     terms = learn_lexicon(examples)
     trie = LexiconTrie(terms)
-    clean = {word for text, label in examples if label == 0 for word in _WORD.findall(text.lower())}
-    return LexiconTrie(terms, frozenset(
-        w for w in clean if w not in trie.words and not w.startswith(trie.stem_starts or ("\0",)) and trie.weight(w)))
+    toxic, clean = (Counter(word for text, label in examples if label == kind for word in set(_WORD.findall(text.lower())))
+                    for kind in (1, 0))
+    ratio = sum(label == 1 for _, label in examples) / max(1, sum(label == 0 for _, label in examples))
+
+    def is_innocent(word: str) -> bool:
+        if word in trie.words:
+            return False
+        if word.startswith(trie.stem_starts or ("\0",)):
+            return toxic[word] < PURITY * (toxic[word] + clean[word] * ratio)
+        return trie.weight(word) > 0
+
+    return LexiconTrie(terms, frozenset(filter(is_innocent, clean)))
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", seed: int = 1,

@@ -283,3 +283,10 @@ def test_mix_meets_targets_with_at_most_three_copies(spark, documents):
     assert found == pytest.approx(targets)
     assert mixing.mixed_documents(df).count() == got["copies"].sum()
     assert mixing.mix_sources(df.limit(0)).count() == 0
+
+
+def test_innocent_words_are_no_forms_of_a_stem():
+    from eventlake.llm.toxicity import LexiconTrie
+
+    trie = LexiconTrie({"bla": 0.5}, frozenset({"bla"}))  # a made-up stem
+    assert (trie.weight("bla"), trie.weight("blaro")) == (0.0, 0.5)
