@@ -14,7 +14,7 @@ import html
 import json
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -48,6 +48,8 @@ _VOID = frozenset(["hr"])
 _CLOSED_BY_NEXT = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
                    "th": {"td", "th", "tr"}}
 _OUTER = frozenset("html body article main".split())
+# Fixed text is the template's once so many different pages repeat it.
+TEMPLATE_PAGES = 3
 
 
 def _step(tag: str, attributes: str, inside: bool) -> str:
@@ -99,28 +101,37 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
 
 @dataclass
 class Place:
-    """One part of a wrapper; ``text`` is the hash of fixed text, or null for a slot."""
+    """One part of a wrapper; ``text`` is the hash of fixed text, or null for a slot.
+
+    ``seen`` has the hashes of up to ``TEMPLATE_PAGES`` different pages that hold the fixed text.
+    """
 
     path: str
     text: int | None
     optional: bool = False
     repeated: bool = False
+    seen: tuple[int, ...] = ()
+
+    def is_template(self) -> bool:
+        """Whether different pages repeat the text; text of one page or of its copies is content."""
+        return self.text is not None and len(self.seen) >= TEMPLATE_PAGES
 
 
 @dataclass
 class Wrapper:
     places: list[Place]
-    pages: int = 1
 
     @classmethod
     def of(cls, found: Iterable[tuple[str, str]]) -> Wrapper:
         """A single page; blocks that share a place are a repeated group."""
         places: dict[str, Place] = {}
+        found = list(found)
+        page = (_hash("\n".join(body for _, body in _main(found))),)
         for path, body in found:
-            digest = xxhash.xxh3_64_intdigest(body) >> 1
+            digest = _hash(body)
             known = places.get(path)
             if known is None:
-                places[path] = Place(path, digest)
+                places[path] = Place(path, digest, seen=page)
             else:
                 known.repeated, known.text = True, (known.text * 31 + digest) % (1 << 62)
         return cls(list(places.values()))
@@ -136,9 +147,9 @@ class Wrapper:
             for _, low, high, start, stop in SequenceMatcher(None, mine, theirs, autojunk=False).get_opcodes():
                 for place in self.places[low:high]:
                     twin = at.get(place.path)
-                    merged.append(_fitted(place, twin) if twin else Place(place.path, place.text, True, place.repeated))
-                merged += [Place(p.path, p.text, True, p.repeated) for p in other.places[start:stop] if p.path not in known]
-        return Wrapper(merged, self.pages + other.pages)
+                    merged.append(_fitted(place, twin) if twin else replace(place, optional=True))
+                merged += [replace(p, optional=True) for p in other.places[start:stop] if p.path not in known]
+        return Wrapper(merged)
 
     def expression(self) -> str:
         """The wrapper in the notation of regular expressions."""
@@ -150,24 +161,32 @@ class Wrapper:
         return [p.path for p in self.places if _in_article(p.path) and "!" not in p.path]
 
     def open_places(self) -> list[str]:
-        """For pages without such an element: slots outside asides; fixed text is the template's.
-
-        A few pages do not tell slots from fixed text, so all text counts there.
-        """
-        return [p.path for p in self.places if "!" not in p.path and not _in_article(p.path)
-                and (p.text is None or self.pages < 3)]
+        """For pages without such an element: places outside asides that hold more than the template's text."""
+        return [p.path for p in self.places if "!" not in p.path and not _in_article(p.path) and not p.is_template()]
 
     def dump(self) -> str:
-        return json.dumps([self.pages, *map(astuple, self.places)])
+        return json.dumps([*map(astuple, self.places)])
 
     @classmethod
     def load(cls, text: str) -> Wrapper:
-        pages, *places = json.loads(text)
-        return cls([Place(*p) for p in places], pages)
+        return cls([Place(*p[:-1], tuple(p[-1])) for p in json.loads(text)])
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
 
 
 def _fitted(a: Place, b: Place) -> Place:
-    return Place(a.path, a.text if a.text == b.text else None, a.optional or b.optional, a.repeated or b.repeated)
+    optional, repeated = a.optional or b.optional, a.repeated or b.repeated
+    if a.text is None or a.text != b.text:
+        return Place(a.path, None, optional, repeated)
+    return Place(a.path, a.text, optional, repeated, tuple(sorted({*a.seen, *b.seen})[:TEMPLATE_PAGES]))
+
+
+def _main(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The blocks inside an article or main element, or without one all blocks outside asides."""
+    beside = [(path, body) for path, body in found if "!" not in path]
+    return [(path, body) for path, body in beside if _in_article(path)] or beside
 
 
 def _in_article(path: str) -> bool:

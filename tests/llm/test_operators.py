@@ -83,6 +83,15 @@ def test_main_text_with_and_without_article_elements(spark):
     assert (None, "") in got and ("http://c.net/", "") in got
 
 
+def test_text_of_one_page_or_its_copies_is_no_template(spark):
+    layouts = ["<p>One</p><table><tr><td>Only here</table>", "<p>Two</p>", "<p>Three</p>", "<blockquote>Own layout</blockquote>"]
+    rows = [(f"http://a.net/{i}", PAGE.format(f"<div>All rights</div>{x}")) for i, x in enumerate(layouts)]
+    rows += [(f"http://b.net/{i}", PAGE.format("<h1>Title</h1><p>Copied</p>")) for i in range(5)]
+    got = {r["url"]: r["text"] for r in html_wrapper.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert [got[f"http://a.net/{i}"] for i in range(4)] == ["One\nOnly here", "Two", "Three", "Own layout"]
+    assert {got[f"http://b.net/{i}"] for i in range(5)} == {"Title\nCopied"}
+
+
 def test_wrappers_align_into_optional_repeated_and_slots():
     pages = ["<body><h1>a</h1><p>x</p><p>y</p>", "<body><h1>a</h1><table><tr><td>1</table>", "<body><h1>a</h1><p>z</p>"]
     one, two, three = (html_wrapper.Wrapper.of(html_wrapper.blocks(p)) for p in pages)
