@@ -28,7 +28,7 @@ from eventlake.llm.url_filter import url_host
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LETTERS = re.compile(r"[a-z]+")
 
 # Elements that begin and end a block of text.
@@ -37,6 +37,8 @@ BLOCKS = frozenset("html head body article main section div p h1 h2 h3 h4 h5 h6
                    "fieldset details summary dialog menu".split())
 # Elements that never hold an article's text.
 ASIDE = frozenset("head nav footer aside form fieldset dialog menu button select label".split())
+# Elements whose ids are anchors, often made from a heading's words, and say nothing about the place.
+_ANCHORED = frozenset("section h1 h2 h3 h4 h5 h6 p dt dd pre blockquote caption figcaption summary".split())
 # Words in class, id or role that mark such places.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies "
@@ -56,8 +58,9 @@ def _step(tag: str, attributes: str, inside: bool) -> str:
     """An element's part of a place: its tag, with ``!`` if it stands beside the article."""
     words: set[str] = set()
     if attributes and tag not in _OUTER:
-        for names in _NAMES.findall(attributes):
-            words.update(_LETTERS.findall("".join(names).lower()))
+        for name, *values in _NAMES.findall(attributes):
+            if name.lower() != "id" or tag not in _ANCHORED:
+                words.update(_LETTERS.findall("".join(values).lower()))
     header = not inside and (tag == "header" or words & HEADER_WORDS)
     return f"{tag}!" if tag in ASIDE or words & ASIDE_WORDS or header else tag
 
@@ -157,8 +160,8 @@ class Wrapper:
                         f"{'?' if p.optional else ''}" for p in self.places)
 
     def article_places(self) -> list[str]:
-        """Places inside an article or main element and not in an aside."""
-        return [p.path for p in self.places if _in_article(p.path) and "!" not in p.path]
+        """Places inside an article or main element and not in an aside that hold more than the template's text."""
+        return [p.path for p in self.places if _in_article(p.path) and "!" not in p.path and not p.is_template()]
 
     def open_places(self) -> list[str]:
         """For pages without such an element: places outside asides that hold more than the template's text."""
@@ -237,13 +240,8 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     def extracted(bodies: pd.Series, articles: pd.Series, others: pd.Series) -> pd.Series:
         texts = []
         for body, article, other in zip(bodies, articles, others):
-            found = list(blocks(body))
-            kept = set(article)
-            lines = [text for path, text in found if path in kept]
-            if not lines:
-                kept = set(other)
-                lines = [text for path, text in found if path in kept]
-            texts.append("\n".join(lines))
+            kept = {*article, *other}
+            texts.append("\n".join(text for path, text in _main(list(blocks(body))) if path in kept))
         return pd.Series(texts, dtype=object)
 
     joined = hosted.join(wrappers, host, "left")

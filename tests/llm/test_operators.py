@@ -92,6 +92,14 @@ def test_text_of_one_page_or_its_copies_is_no_template(spark):
     assert {got[f"http://b.net/{i}"] for i in range(5)} == {"Title\nCopied"}
 
 
+def test_template_inside_articles_goes_and_named_headings_stay(spark):
+    article = ("<article><div>Print this page</div><h2 id='related-work'>Work {0}</h2><p id=search>Found {0}</p>"
+               "<section id='social-life'><p>Life {0}</p></section><div class='related'><p>More</p></div></article>")
+    rows = [(f"http://a.net/{i}", PAGE.format(article.format(i))) for i in range(4)]
+    got = {r["url"]: r["text"] for r in html_wrapper.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert got["http://a.net/2"] == "Work 2\nFound 2\nLife 2"
+
+
 def test_wrappers_align_into_optional_repeated_and_slots():
     pages = ["<body><h1>a</h1><p>x</p><p>y</p>", "<body><h1>a</h1><table><tr><td>1</table>", "<body><h1>a</h1><p>z</p>"]
     one, two, three = (html_wrapper.Wrapper.of(html_wrapper.blocks(p)) for p in pages)
