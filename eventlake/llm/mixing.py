@@ -2,13 +2,15 @@
 
 Each source has a target in words.  The whole part of target / size becomes
 certain copies of every document; for the remaining fraction documents are
-ranked by random odds divided by inclusion odds, and the first ones in that
-order are taken until the next would exceed what the target still lacks.  One
-later document per source, the one whose size comes nearest, fills the rest.
+ranked by random odds divided by inclusion odds and taken in that order, passing
+over those that exceed what the target still lacks.  When none fits any more, one
+longer document per source is added if that brings the source nearer its target.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from eventlake.llm.staging import free_name, staged
 
 MAX_COPIES = 3
 _DIGIT_BITS, _DIGITS = 12, 3
+_END = 1 << _DIGIT_BITS * _DIGITS  # comes after every rank key
 
 
 def word_count(text: Column) -> Column:
@@ -61,13 +64,16 @@ def _rank_key(random_key: Column, share: Column) -> Column:
                    F.lit((1 << _DIGIT_BITS * _DIGITS) - 1))
 
 
-def _cuts(ranked: DataFrame) -> DataFrame:
+def _cuts(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per source the rank key below which documents are taken, and the words that then still lack.
 
+    ``wanted`` has the words each ``source`` is ``lacking``; if all its documents fit, its key is ``_END``.
     The key is found digit by digit: each step sums sizes per digit inside the
     interval that holds the cut, so no step sorts or gathers a source's documents.
     """
     cut = None
+    ranked = ranked.select("source", "size", "key", "lacking").unionByName(wanted.select(
+        "source", (F.ceil("lacking") + 1).alias("size"), F.lit(_END).alias("key"), "lacking"))
     for level in range(_DIGITS):
         shift = _DIGIT_BITS * (_DIGITS - 1 - level)
         digit = F.shiftright("key", shift)
@@ -80,7 +86,7 @@ def _cuts(ranked: DataFrame) -> DataFrame:
             F.sum("size").alias("words"), F.first("taken_before").alias("taken_before"),
             F.first("lacking").alias("lacking"))
         running = F.sum("words").over(Window.partitionBy("source").orderBy("digit")) + F.col("taken_before")
-        reached = sums.withColumn("running", running).where(F.col("running") >= F.col("lacking"))
+        reached = sums.withColumn("running", running).where(F.col("running") > F.col("lacking"))
         first = reached.groupBy("source").agg(F.min(F.struct("digit", "running", "words", "lacking")).alias("at"))
         cut = staged(first.select(
             F.col("source").alias("cut_source"), F.col("at.digit").alias("cut_digit"),
@@ -89,6 +95,36 @@ def _cuts(ranked: DataFrame) -> DataFrame:
     return cut.select("cut_source", F.col("cut_digit").alias("cut_key"), "short")
 
 
+def _later_picks(sampled: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``pick_source`` and ``pick_key`` of the documents taken from the first one on that did not fit.
+
+    Each step takes, in order, the documents no longer than the gap, up to the next
+    that exceeds what is left of it; so the gap falls below that document's size.
+    """
+    def of_sources(documents: DataFrame, state: DataFrame) -> DataFrame:
+        return documents.join(F.broadcast(state), documents["source"].eqNullSafe(state["cut_source"]))
+
+    later = staged(of_sources(sampled, cuts).where("key >= cut_key and size > 0").groupBy("source", "key").agg(
+        F.sum("size").alias("size"), F.first("short").alias("short")).where("size < 2 * short").drop("short"), "mix_later")
+    gaps, spans, last = cuts, [], []
+    while not gaps.isEmpty():
+        fitting = of_sources(later, gaps).where("key >= cut_key and size <= short").withColumnRenamed("short", "lacking")
+        found = _cuts(fitting, gaps.select(F.col("cut_source").alias("source"), F.col("short").alias("lacking")))
+        ends = found.select(F.col("cut_source").alias("end_source"), F.col("cut_key").alias("end_key"))
+        spans.append(gaps.join(ends, gaps["cut_source"].eqNullSafe(ends["end_source"])).drop("end_source"))
+        last.append(found.where(F.col("cut_key") == _END))
+        gaps = found.where(F.col("cut_key") < _END)
+    if not spans:
+        return later.select(F.col("source").alias("pick_source"), F.col("key").alias("pick_key")).limit(0)
+    picks = staged(of_sources(later, reduce(DataFrame.unionByName, spans)).where(
+        "key >= cut_key and key < end_key and size <= short").select(
+        F.col("source").alias("pick_source"), F.col("key").alias("pick_key")), "mix_picks")
+    left = later.join(picks, later["source"].eqNullSafe(picks["pick_source"]) & (later["key"] == picks["pick_key"]), "left_anti")
+    nearest = of_sources(left, reduce(DataFrame.unionByName, last)).where("size < 2 * short").groupBy("source").agg(
+        F.min(F.struct("size", "key"))["key"].alias("pick_key")).withColumnRenamed("source", "pick_source")
+    return staged(picks.unionByName(nearest), "mix_picks")
+
+
 def mix_sources(documents: DataFrame, seed: int = 0, max_copies: int = MAX_COPIES) -> DataFrame:
     """Add ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` to every document.
 
@@ -109,21 +145,18 @@ def mix_sources(documents: DataFrame, seed: int = 0, max_copies: int = MAX_COPIE
     sampled = narrow.join(targets, narrow["source"].eqNullSafe(targets["of"])).where("share > 0").select(
         "source", "size", "u", _rank_key(F.col("u"), F.col("share")).alias("key"),
         (F.col("share") * F.col("source_size")).alias("lacking"))
-    cuts = _cuts(sampled)
-    beyond = sampled.join(cuts, sampled["source"].eqNullSafe(cuts["cut_source"])).where("key >= cut_key")
-    gap = F.abs(F.col("size") - F.col("short"))
-    fills = beyond.where(gap < F.col("short")).groupBy("source").agg(
-        F.min(F.struct(gap, "u"))["u"].alias("fill")).withColumnRenamed("source", "fill_source")
-    plan = targets.join(cuts, targets["of"].eqNullSafe(cuts["cut_source"]), "left")
-    plan = staged(plan.join(fills, plan["of"].eqNullSafe(fills["fill_source"]), "left").drop(
-        "cut_source", "short", "fill_source"), "mix_plan")
-    source, size = free_name(documents, "_of"), F.col("size")
+    cuts = _cuts(sampled, targets.where("share > 0").select(
+        F.col("of").alias("source"), (F.col("share") * F.col("source_size")).alias("lacking")))
+    picks = _later_picks(sampled, cuts)
+    plan = staged(targets.join(cuts, targets["of"].eqNullSafe(cuts["cut_source"]), "left").drop("cut_source", "short"), "mix_plan")
+    source, rank, size = free_name(documents, "_of"), free_name(documents, "_rank"), F.col("size")
     plan = plan.withColumnRenamed("of", source)
-    extra = F.when(F.col("share") > 0, (_rank_key(random_key, F.col("share")) < F.col("cut_key")) | (
-        random_key.eqNullSafe(F.col("fill"))))
-    plan_columns = [c for c in plan.columns if c not in ("source_size", "target")]
+    extra = (F.col(rank) < F.col("cut_key")) | F.col("pick_key").isNotNull()
+    plan_columns = [c for c in plan.columns if c not in ("source_size", "target")] + [rank, *picks.columns]
     return (
         documents.join(plan, documents["source"].eqNullSafe(plan[source]))
+        .withColumn(rank, F.when(F.col("share") > 0, _rank_key(random_key, F.col("share"))))
+        .join(picks, F.col(source).eqNullSafe(F.col("pick_source")) & (F.col(rank) == F.col("pick_key")), "left")
         .withColumn("size", word_count(F.col("text")))
         .withColumn("copies", F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int"))
         .withColumn("taken", F.col("copies") * size)

@@ -302,6 +302,14 @@ def test_mix_meets_targets_with_at_most_three_copies(spark, documents):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_a_very_long_document_does_not_end_the_mix(documents):
+    rows = [(0, "w " * 50_000, "a")] + [(i, "w " * 500, "a") for i in range(1, 101)]
+    rows += [(i, "w " * 500, "b" if i < 232 else "c") for i in range(200, 280)]
+    for seed in range(3):
+        got = mixing.mix_sources(documents(rows), seed).where("source = 'a'").toPandas()
+        assert abs(got["taken"].sum() - got["target"][0]) <= 250
+
+
 def test_innocent_words_are_no_forms_of_a_stem():
     from eventlake.llm.toxicity import LexiconTrie
 
