@@ -1,12 +1,14 @@
-"""Jobs over the ``documents``, ``pages``, ``benchmark`` and ``labels`` tables of a folder."""
+"""Jobs over the ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` tables of a folder."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import decontaminate, exact_dedup, html_wrapper, mixing, ngram_join, personal_data, quality
-from eventlake.llm import sharding, toxicity, url_filter
+from eventlake.llm import centroids, chat, decontaminate, exact_dedup, html_wrapper, importance, mixing
+from eventlake.llm import ngram_join, personal_data, quality, sharding, toxicity, url_filter
 from eventlake.llm.staging import id_fold
 from eventlake.sources.tables import read_table, table_path
 
@@ -98,3 +100,35 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes."""
     return mixing.mix_sources(_table(spark, base_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def importance_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw the tenth of all documents that looks most like the benchmark texts."""
+    weighed = importance.weigh_documents(
+        _table(spark, base_dir, "documents").select("doc_id", "text"), _table(spark, base_dir, "benchmark"),
+        longest=1, buckets=10_000, seed=2024)
+    drawn = importance.draw(weighed.drop("text"), percent=10, least_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding, with how tight each cluster is."""
+    found = centroids.cluster_vectors(
+        _table(spark, base_dir, "embeddings"), clusters=16, rounds=3, dimensions=64, scale=64, seed=1)
+    spread = dict(found.members.groupBy("cluster").agg(F.sum("distance")).collect())  # one row per cluster
+    about = spark.createDataFrame(
+        [(i, spread[i], sum(spread.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+         for i, centroid in enumerate(found.centroids.tolist()) if i in spread],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.members.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """What can be read back of every conversation from its packed training sequence, as sizes and digests."""
+    said = chat.read_back(chat.format_conversations(conversations), in_order=True)
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    trained = F.array_join("trained", "")
+    return said.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"), "formatted_chars")
