@@ -16,19 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_components
-from eventlake.llm.staging import staged, temporary_tables
+from eventlake.llm.staging import free_name, join_groups, staged, temporary_tables
 
 GROUPS = 64
 FANOUT = 16
 ORDER_BUCKETS = 1 << 20
 BLOCK_POINTS = 8192
 BLOCK_SHINGLES = 4_000_000
-SCREEN_BITS = 1 << 23
 _STEP, _FINISH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -201,7 +201,8 @@ def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _row_key() -> Column:
-    return F.xxhash64("doc_id", "text").alias("row_key")
+    """A key of 128 bits for a row's id and text."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("x"), F.xxhash64(F.lit(1), "doc_id", "text").alias("y")).alias("row_key")
 
 
 def _shared_postings(sets: DataFrame) -> DataFrame:
@@ -211,8 +212,8 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
     all with equal members.
     """
     postings = sets.select("id", F.explode("prefix").alias("token"))
-    shared = staged(postings.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("token"))).where(
-        "members > 1"), "postings")
+    held = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = staged(join_groups(postings, staged(held, "shared_tokens"), "token", "members"), "postings")
     members = shared.groupBy("token").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
     return shared.join(members.groupBy("n", "x", "y").agg(F.min("token").alias("token")).select("token"), "token")
@@ -248,44 +249,55 @@ def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     return blocks.select("token", "low", "high", "id", "counts").mapInPandas(connect, "a long, b long")
 
 
-def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted rows with their texts.
-
-    A bitmap of ``SCREEN_BITS`` bits, of the same size for any input, keeps most
-    other texts from moving to the join.
-    """
-    slot = F.pmod(F.col("row_key"), F.lit(SCREEN_BITS)).cast("int").alias("slot")
-    slots = wanted.select(slot).distinct().toArrow()["slot"].to_numpy()
-    bitmap = np.zeros(SCREEN_BITS, bool)
-    bitmap[slots] = True
-    screen = documents.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
-
-    @F.pandas_udf("boolean")
-    def possible(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy()
-        return pd.Series((screen.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
-
-    keyed = documents.select(_row_key(), "text").withColumn("slot", slot)
-    return keyed.where(possible("slot")).drop("slot").join(wanted, "row_key").dropDuplicates(["row_key"])
-
-
 def _verified_links(documents: DataFrame, sets: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that connect exactly the candidate sets whose similarity reaches the threshold, through others or not."""
     grouped = connected_components(candidates).withColumnRenamed("node", "id").join(
         sets.select("id", "n_shingles", "row_key"), "id")
-    totals = grouped.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    texts = _texts_of(documents, staged(grouped.join(totals, "component"), "wanted"))
+    totals = grouped.groupBy("component").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("members"))
+    wanted = staged(join_groups(staged(grouped, "candidates"), staged(totals, "totals"), "component", "members"), "wanted")
+    texts = documents.select(_row_key(), "text").join(
+        wanted.select("row_key", "id", "component", "total"), "row_key").dropDuplicates(["row_key"])
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _runs(batches, ["component", "low", "high"]):
-            names = block["id"].tolist()
-            union = linked([shingles(text, size) for text in block["text"]], percent)
-            links = [(name, names[union.root(i)]) for i, name in enumerate(names) if union.root(i) != i]
-            if links:
-                yield pd.DataFrame(links, columns=["a", "b"])
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, names, members, links = None, [], [], ([], [])
+
+        def link() -> None:
+            union = linked(members, percent) if members else Union()
+            for i, name in enumerate(names):
+                if union.root(i) != i:
+                    links[0].append(name)
+                    links[1].append(names[union.root(i)])
+
+        for batch in batches:
+            # A text becomes its set of hashes at once, so a task holds the sets of one block and no text but the batch's.
+            for *key, name, text in zip(*(batch[k].to_pylist() for k in ("component", "low", "high", "id")), batch["text"]):
+                if key != place:
+                    link()
+                    place, names, members = key, [], []
+                names.append(name)
+                members.append(shingles(text.as_py(), size))
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in links], ["a", "b"])
+            links = ([], [])
+        link()
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in links], ["a", "b"])
 
     blocks = _in_blocks(texts, "component", F.col("total"), BLOCK_SHINGLES)
-    return blocks.select("component", "low", "high", "id", "text").mapInPandas(verify, "a long, b long")
+    return blocks.select("component", "low", "high", "id", "text").mapInArrow(verify, "a long, b long")
+
+
+def _placed(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, ``row_key``, ``n_shingles`` and ``component``, null without words, of every row, staged."""
+    with temporary_tables(documents.sparkSession):
+        sketches = _sketches(documents, size, percent)
+        sets = staged(sketches.where("n_shingles > 0").groupBy("node").agg(
+            F.min(F.struct("row_key", "n_shingles", "counts", "prefix")).alias("s"), F.count(F.lit(1)).alias("rows")).select(
+                F.monotonically_increasing_id().alias("id"), "node", "rows", "s.*"), "sets")
+        links = staged(_verified_links(documents, sets, _candidate_links(sets, percent), size, percent), "near_links")
+        found = sets.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").select(
+            "node", "rows", F.coalesce("component", "id").alias("component"))
+        rows = sketches.select("doc_id", "row_key", "n_shingles", "node")
+        return staged(join_groups(rows.where("node IS NOT NULL"), staged(found, "found"), "node", "rows").drop("node", "rows").unionByName(
+            rows.where("node IS NULL").drop("node").withColumn("component", F.lit(None).cast("long"))), "placed", keep=True)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -296,32 +308,27 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     reachable by links.  Documents without words are linked with nothing.  Equal
     sets are compared once, whatever the number of copies.
     """
-    with temporary_tables(documents.sparkSession):
-        with temporary_tables(documents.sparkSession):
-            sketches = _sketches(documents, size, percent)
-            rows = staged(sketches.select("doc_id", "n_shingles", "node"), "rows", keep=True)
-            sets = staged(sketches.where("n_shingles > 0").groupBy("node").agg(
-                F.min(F.struct("row_key", "n_shingles", "counts", "prefix")).alias("s")).select(
-                    F.monotonically_increasing_id().alias("id"), "node", "s.*"), "sets", keep=True)
-        links = staged(_verified_links(documents, sets, _candidate_links(sets, percent), size, percent), "near_links")
-        groups = connected_components(links).withColumnRenamed("node", "id")
-        found = groups.join(sets.select("id", "node"), "id").select(
-            "node", F.col("component").cast("string").cast("binary").alias("component"))
-        placed = staged(rows.join(found, "node", "left").select(
-            "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")), "placed", keep=True)
-    least = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(least, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(
-            F.col("component_id")).alias("component_id"))
+    placed = _placed(documents, size, percent)
+    worded = placed.where("component IS NOT NULL")
+    least = worded.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
+    return join_groups(worded, staged(least, "least"), "component", "rows").select(
+        "doc_id", "n_shingles", "component_id").unionByName(
+            placed.where("component IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates, once even if its row is repeated.
+    """One document of every group of near duplicates: that with the smallest id, before those without an id.
 
-    A group none of whose rows has an id stays whole.
+    Different texts under one id are different documents, and a repeated row is a
+    copy.  Documents without words are no copies of each other; all stay.
     """
-    judged = staged(near_duplicates(documents, size, percent), "judged")
-    kept = judged.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    once = documents.join(kept.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = documents.join(kept.where("rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(documents.where("doc_id IS NULL"))
+    placed = _placed(documents, size, percent)
+    keys = placed.groupBy("component", "doc_id", "row_key").agg(F.count(F.lit(1)).alias("copies"))
+    first = keys.where("component IS NOT NULL").groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "copies")).alias("first"))
+    kept = staged(first.select("first.row_key", "first.copies").unionByName(
+        keys.where("component IS NULL").select("row_key", F.lit(1).cast("long").alias("copies"))), "kept")
+    key, copies = free_name(documents, "_row_key"), free_name(documents, "_copies")
+    keyed = documents.withColumn(key, _row_key()).join(kept.toDF(key, copies), key)
+    once, repeated = keyed.where(F.col(copies) == 1), keyed.where(F.col(copies) > 1).dropDuplicates([key])
+    return once.unionByName(repeated).select(*documents.columns)
