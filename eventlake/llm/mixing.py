@@ -3,7 +3,8 @@
 Each source has a target in words.  The whole part of target / size becomes
 certain copies of every document; for the remaining fraction documents are
 ranked by random odds divided by inclusion odds and taken in that order, passing
-over those that exceed what the target still lacks.  When none fits any more, one
+over those that exceed what the target still lacks.  Long documents have smaller
+odds than short ones, so the same words come from more documents.  When none fits any more, one
 longer document per source is added if that brings the source nearer its target.
 """
 
@@ -14,11 +15,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.staging import free_name, staged
+from eventlake.llm.staging import staged
 
 MAX_COPIES = 3
 _DIGIT_BITS, _DIGITS = 12, 3
 _END = 1 << _DIGIT_BITS * _DIGITS  # comes after every rank key
+TYPICAL_WORDS = 500
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -48,8 +51,20 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
         (F.sum("source_size").over(whole) - F.coalesce(F.sum("most").over(before), F.lit(0.0)))
         / (F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))),
     ).withColumn("level", F.max(F.when(F.col("most") / F.col("weight") >= F.col("level"), F.col("level"))).over(whole))
-    return leveled.select(
-        "source", "source_size", F.least("most", F.col("weight") * F.col("level")).alias("target"))
+    return leveled.select(*sizes.columns, F.least("most", F.col("weight") * F.col("level")).alias("target"))
+
+
+def _length(size: Column) -> Column:
+    """How long a document is, from 0 to 1."""
+    return size / (size + F.lit(float(TYPICAL_WORDS)))
+
+
+def inclusion(share: Column, size: Column, mean_length: Column) -> Column:
+    """A document's inclusion probability: above its source's ``share`` if shorter than the mean word's document.
+
+    ``mean_length`` is the source's mean ``_length`` weighted by size, so the expected words stay ``share`` of all.
+    """
+    return share + F.least(share, 1 - share) * (mean_length - _length(size))
 
 
 def _rank_key(random_key: Column, share: Column) -> Column:
@@ -95,14 +110,14 @@ def _cuts(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
     return cut.select("cut_source", F.col("cut_digit").alias("cut_key"), "short")
 
 
-def _later_picks(sampled: DataFrame, cuts: DataFrame) -> DataFrame:
+def _later_picks(sampled: DataFrame, cuts: DataFrame, few_sources: bool) -> DataFrame:
     """``pick_source`` and ``pick_key`` of the documents taken from the first one on that did not fit.
 
     Each step takes, in order, the documents no longer than the gap, up to the next
     that exceeds what is left of it; so the gap falls below that document's size.
     """
     def of_sources(documents: DataFrame, state: DataFrame) -> DataFrame:
-        return documents.join(F.broadcast(state), documents["source"].eqNullSafe(state["cut_source"]))
+        return documents.join(F.broadcast(state) if few_sources else state, documents["source"].eqNullSafe(state["cut_source"]))
 
     later = staged(of_sources(sampled, cuts).where("key >= cut_key and size > 0").groupBy("source", "key").agg(
         F.sum("size").alias("size"), F.first("short").alias("short")).where("size < 2 * short").drop("short"), "mix_later")
@@ -134,33 +149,35 @@ def mix_sources(documents: DataFrame, seed: int = 0, max_copies: int = MAX_COPIE
     all three share their fate.  Columns of those five names are replaced.
     """
     replaced = ("size", "source_size", "target", "copies", "taken")
-    documents = documents.drop(*replaced)
+    columns = [c for c in documents.columns if c not in replaced]
+    documents = documents.select("doc_id", "source", "text", F.struct(*columns).alias("_document"))
     random_key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     narrow = staged(documents.select("source", word_count(F.col("text")).alias("size"), random_key.alias("u")), "mix")
-    sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), (
+        F.sum(F.col("size") * _length(F.col("size"))) / F.nullif(F.sum("size"), F.lit(0))).alias("mean_length"))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     targets = staged(source_targets(sizes, max_copies).select(
-        F.col("source").alias("of"), "source_size", "target",
+        F.col("source").alias("of"), "source_size", "target", F.coalesce("mean_length", F.lit(0.0)).alias("mean_length"),
         F.floor(times).cast("int").alias("whole"), (times - F.floor(times)).alias("share")), "mix_targets")
+    odds = F.col("share"), F.col("size"), F.col("mean_length")
     sampled = narrow.join(targets, narrow["source"].eqNullSafe(targets["of"])).where("share > 0").select(
-        "source", "size", "u", _rank_key(F.col("u"), F.col("share")).alias("key"),
+        "source", "size", "u", _rank_key(F.col("u"), inclusion(*odds)).alias("key"),
         (F.col("share") * F.col("source_size")).alias("lacking"))
     cuts = _cuts(sampled, targets.where("share > 0").select(
         F.col("of").alias("source"), (F.col("share") * F.col("source_size")).alias("lacking")))
-    picks = _later_picks(sampled, cuts)
+    picks = _later_picks(sampled, cuts, targets.count() <= BROADCAST_SOURCES)
     plan = staged(targets.join(cuts, targets["of"].eqNullSafe(cuts["cut_source"]), "left").drop("cut_source", "short"), "mix_plan")
-    source, rank, size = free_name(documents, "_of"), free_name(documents, "_rank"), F.col("size")
+    source, rank = "_of", "_rank"
     plan = plan.withColumnRenamed("of", source)
     extra = (F.col(rank) < F.col("cut_key")) | F.col("pick_key").isNotNull()
-    plan_columns = [c for c in plan.columns if c not in ("source_size", "target")] + [rank, *picks.columns]
     return (
         documents.join(plan, documents["source"].eqNullSafe(plan[source]))
-        .withColumn(rank, F.when(F.col("share") > 0, _rank_key(random_key, F.col("share"))))
-        .join(picks, F.col(source).eqNullSafe(F.col("pick_source")) & (F.col(rank) == F.col("pick_key")), "left")
         .withColumn("size", word_count(F.col("text")))
+        .withColumn(rank, F.when(F.col("share") > 0, _rank_key(random_key, inclusion(*odds))))
+        .join(picks, F.col(source).eqNullSafe(F.col("pick_source")) & (F.col(rank) == F.col("pick_key")), "left")
         .withColumn("copies", F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int"))
-        .withColumn("taken", F.col("copies") * size)
-        .drop(*plan_columns)
+        .withColumn("taken", F.col("copies") * F.col("size"))
+        .select(*[F.col("_document")[c].alias(c) for c in columns], *replaced)
     )
 
 

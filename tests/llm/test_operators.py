@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.llm import (decontaminate, exact_dedup, html_wrapper, mixing, ngram_join, personal_data, quality,
                            sharding, toxicity, url_filter)
@@ -278,7 +279,7 @@ def test_mix_meets_targets_with_at_most_three_copies(spark, documents):
     rng = random.Random(10)
     sizes = {"a": 900, "b": 300, None: 20, "c": 100}
     rows = [(i, prose(rng, rng.randrange(1, 60)), s) for s, n in sizes.items() for i in range(n)] + [(5, None, "a"), (6, "", "d")]
-    df = documents(rows)
+    df = documents(rows).withColumnRenamed("lang", "share").withColumn("whole", F.lit("clash"))
     got = mixing.mix_sources(df).toPandas()
     assert len(got) == len(rows) and (got["size"] == [len((t or "").split()) for t in got["text"]]).all()
     assert (got["taken"] <= 3 * got["size"]).all()
@@ -315,3 +316,10 @@ def test_innocent_words_are_no_forms_of_a_stem():
 
     trie = LexiconTrie({"bla": 0.5}, frozenset({"bla"}))  # a made-up stem
     assert (trie.weight("bla"), trie.weight("blaro")) == (0.0, 0.5)
+
+
+def test_short_documents_have_larger_odds(documents):
+    rows = [(i, "w " * (20 if i % 11 else 200), "a" if i < 2000 else "b") for i in range(2400)]
+    got = mixing.mix_sources(documents(rows), seed=1).where("source = 'a'").toPandas()
+    rates = got["copies"].groupby(got["size"]).mean()
+    assert got["taken"].sum() == pytest.approx(got["target"][0], abs=200) and rates[20] > 1.1 * rates[200]
