@@ -20,6 +20,9 @@ from eventlake.llm.staging import free_name, staged
 from eventlake.sources.tables import read_table, table_path
 
 
+MOST_COVERED = 0.1
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the compression classifier takes for bad; it learns from all labels."""
     scorer = train_quality(docs, read_table(spark, table_path(sf_dir, "labels")))
@@ -33,8 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
-    return remove_contamination(docs, read_table(spark, table_path(sf_dir, "benchmark")))
+    """Cut passages of benchmark items out of the texts; documents made of them by more than a tenth go."""
+    clean = remove_contamination(docs, read_table(spark, table_path(sf_dir, "benchmark")), max_coverage=MOST_COVERED)
+    return clean.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
