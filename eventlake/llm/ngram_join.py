@@ -12,19 +12,19 @@ shingles last, passages that many documents share do not bring them together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_components
 from eventlake.llm.staging import free_name, join_groups, staged, temporary_tables
 
-GROUPS = 64
+GROUPS, MOST_GROUPS = 64, 1 << 13
 FANOUT = 16
 ORDER_BUCKETS = 1 << 20
 BLOCK_POINTS = 8192
@@ -49,15 +49,28 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs ^ (runs >> np.uint64(29)))
 
 
-def group_counts(tokens: np.ndarray) -> np.ndarray:
-    return np.bincount((tokens % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+def group_counts(tokens: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    return np.bincount((tokens % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.int32)
+
+
+def groups_for(length: int) -> int:
+    """How many groups tell sets of this size apart: about sixteen shingles each, and a power of two."""
+    groups = GROUPS
+    while groups < min(MOST_GROUPS, length // 16):
+        groups *= 2
+    return groups
+
+
+def folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    """Counts in fewer groups: a token's group among ``groups`` follows from its group among any multiple of them."""
+    return counts.reshape(-1, groups).sum(0)
 
 
 class CountTree:
     """R-tree over count vectors, packed bottom-up from points in order of size."""
 
     def __init__(self, counts: np.ndarray, percent: int):
-        self.percent = percent
+        self.percent, self.step = percent, max(1, 128 * GROUPS // counts.shape[1])  # bounds what is compared at once
         sizes = counts.sum(1)
         self.order = np.lexsort((counts[:, 1], counts[:, 0], sizes))
         # Per level: the largest count of each group, and the smallest and largest size below.
@@ -90,9 +103,9 @@ class CountTree:
             if level == 0:
                 yield self.order[a], self.order[b]
                 continue
-            for at in range(0, len(a), 128):
-                x = (a[at:at + 128, None] * FANOUT + fan)[:, :, None] + 0 * fan
-                y = (b[at:at + 128, None] * FANOUT + fan)[:, None, :] + 0 * fan[:, None]
+            for at in range(0, len(a), self.step):
+                x = (a[at:at + self.step, None] * FANOUT + fan)[:, :, None] + 0 * fan
+                y = (b[at:at + self.step, None] * FANOUT + fan)[:, None, :] + 0 * fan[:, None]
                 count = len(self.levels[level - 1][0])
                 below = (x < count) & (y < count) & ((x < y) if level == 1 else (x <= y))
                 x, y = x[below], y[below]
@@ -117,11 +130,18 @@ class Union:
         self.parent[max(i, j)] = min(i, j)
 
 
-def linked(sets: list[np.ndarray], percent: int) -> Union:
-    """Link all sets whose Jaccard similarity reaches ``percent``; pairs already connected are not compared again."""
+def linked(sets: list[np.ndarray], percent: int, fresh: list[bool] | None = None) -> Union:
+    """Link all sets whose Jaccard similarity reaches ``percent``; pairs already connected are not compared again.
+
+    With ``fresh`` only pairs with a fresh set count.  The more shingles the sets
+    have, the more groups they are counted in: about ten a group still tell sets apart.
+    """
     union = Union(len(sets))
-    for a, b in CountTree(np.array([group_counts(s) for s in sets]), percent).pairs():
-        for i, j in zip(a.tolist(), b.tolist()):
+    groups = groups_for(min(map(len, sets)))
+    fresh_sets = np.ones(len(sets), bool) if fresh is None else np.array(fresh)
+    for a, b in CountTree(np.array([group_counts(s, groups) for s in sets]), percent).pairs():
+        counts = fresh_sets[a] | fresh_sets[b]
+        for i, j in zip(a[counts].tolist(), b[counts].tolist()):
             if union.root(i) != union.root(j):
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
@@ -181,20 +201,26 @@ def _shingle_order(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: its row key, its set's size, identity and count vector, and the shingles it is found by."""
-    order = documents.sparkSession.sparkContext.broadcast(_shingle_order(documents, size))
+    """Per document: its row key, its set's size, identity and count vector, and the shingles it is found by.
 
-    @F.pandas_udf("n_shingles long, node binary, counts binary, prefix array<long>")
+    Those in much fuller buckets than the mean are kept apart as ``common``.
+    """
+    frequencies = _shingle_order(documents, size)
+    often = frequencies.sum(dtype=np.int64) // ORDER_BUCKETS * 10 + 1000
+    order = documents.sparkSession.sparkContext.broadcast(frequencies)
+
+    @F.pandas_udf("n_shingles long, node binary, counts binary, fine binary, prefix array<long>, common array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             tokens = shingles(text, size)
             n = len(tokens)
             frequency = order.value[(tokens % np.uint64(ORDER_BUCKETS)).astype(np.int64)]
-            first = tokens[np.lexsort((tokens, frequency))[:n + (-percent * n // 100) + 1]] if n else tokens
-            rows.append((n, xxhash.xxh3_128_digest(tokens.tobytes()) if n else None,
-                         group_counts(tokens).tobytes(), first.view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_shingles", "node", "counts", "prefix"])
+            first = np.lexsort((tokens, frequency))[:n + (-percent * n // 100) + 1] if n else np.empty(0, np.int64)
+            common = frequency[first] > often
+            rows.append((n, xxhash.xxh3_128_digest(tokens.tobytes()) if n else None, group_counts(tokens).tobytes(),
+                         group_counts(tokens, groups_for(n)).astype(np.uint16).tobytes(), tokens[first[~common]].view(np.int64), tokens[first[common]].view(np.int64)))
+        return pd.DataFrame(rows, columns=["n_shingles", "node", "counts", "fine", "prefix", "common"])
 
     return staged(documents.select("doc_id", _row_key(), sketch("text").alias("s")).select(
         "doc_id", "row_key", "s.*"), "sketches")
@@ -211,9 +237,11 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
     Shingles of one passage mostly lead to the same sets; one of them stands for
     all with equal members.
     """
-    postings = sets.select("id", F.explode("prefix").alias("token"))
-    held = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = staged(join_groups(postings, staged(held, "shared_tokens"), "token", "members"), "postings")
+    rare = sets.select("id", F.explode("prefix").alias("token")).withColumn(
+        "members", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("members > 1")
+    common = sets.select("id", F.explode("common").alias("token"))
+    held = staged(common.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "common")
+    shared = staged(rare.unionByName(join_groups(common, held, "token", "members")), "postings")
     members = shared.groupBy("token").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
     return shared.join(members.groupBy("n", "x", "y").agg(F.min("token").alias("token")).select("token"), "token")
@@ -249,40 +277,78 @@ def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     return blocks.select("token", "low", "high", "id", "counts").mapInPandas(connect, "a long, b long")
 
 
-def _verified_links(documents: DataFrame, sets: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that connect exactly the candidate sets whose similarity reaches the threshold, through others or not."""
-    grouped = connected_components(candidates).withColumnRenamed("node", "id").join(
-        sets.select("id", "n_shingles", "row_key"), "id")
-    totals = grouped.groupBy("component").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("members"))
-    wanted = staged(join_groups(staged(grouped, "candidates"), staged(totals, "totals"), "component", "members"), "wanted")
-    texts = documents.select(_row_key(), "text").join(
-        wanted.select("row_key", "id", "component", "total"), "row_key").dropDuplicates(["row_key"])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, names, members, links = None, [], [], ([], [])
-
-        def link() -> None:
-            union = linked(members, percent) if members else Union()
+def _banded(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The places where linked sets meet: ``id``, ``place``, ``total`` shingles there, and whether it is their ``own``.
+
+    Similar sets have similar sizes.  A set belongs to the band of its size within
+    its component, and meets the next larger band in that one's place.
+    """
+    grouped = connected_components(links).withColumnRenamed("node", "id").join(sets.select("id", "n_shingles"), "id")
+    band = F.floor(F.log("n_shingles") / (1.001 * np.log(100 / min(percent, 99))))
+    dealt = staged(grouped.select("id", "component", "n_shingles", F.explode(F.array(
+        F.struct(band.alias("band"), F.lit(True).alias("fresh")), F.struct((band + 1).alias("band"), F.lit(False).alias("fresh"))
+    )).alias("in")).select("id", "n_shingles", F.concat_ws(":", "component", "in.band").alias("place"), "in.fresh"), "dealt")
+    totals = dealt.groupBy("place").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("members"),
+                                        F.max("fresh").alias("meets")).where("meets AND members > 1").drop("meets")
+    return staged(join_groups(dealt, staged(totals, "totals"), "place", "members").drop("n_shingles", "members"), "banded")
+
+
+def _links_in_blocks(placed: DataFrame, column: str, link: Callable[[list, list[bool]], Union],
+                     read: Callable[[pa.Scalar], np.ndarray]) -> DataFrame:
+    """Links ``a``, ``b`` that ``link`` finds among the sets that ``read`` makes of ``column`` in each block.
+
+    Every value is read at once, so a task holds the sets of one block and no text but its batch's.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, names, members, fresh, links = None, [], [], [], ([], [])
+
+        def close() -> None:
+            union = link(members, fresh) if len(members) > 1 else Union(len(members))
             for i, name in enumerate(names):
                 if union.root(i) != i:
                     links[0].append(name)
                     links[1].append(names[union.root(i)])
 
         for batch in batches:
-            # A text becomes its set of hashes at once, so a task holds the sets of one block and no text but the batch's.
-            for *key, name, text in zip(*(batch[k].to_pylist() for k in ("component", "low", "high", "id")), batch["text"]):
+            columns = (batch[name].to_pylist() for name in ("place", "low", "high", "id", "fresh"))
+            for *key, name, own, value in zip(*columns, batch[column]):
                 if key != place:
-                    link()
-                    place, names, members = key, [], []
+                    close()
+                    place, names, members, fresh = key, [], [], []
                 names.append(name)
-                members.append(shingles(text.as_py(), size))
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in links], ["a", "b"])
+                fresh.append(own)
+                members.append(read(value))
+            yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in links], ["a", "b"])
             links = ([], [])
-        link()
-        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in links], ["a", "b"])
+        close()
+        yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in links], ["a", "b"])
+
+    blocks = _in_blocks(placed, "place", F.col("total"), BLOCK_SHINGLES)
+    return blocks.select("place", "low", "high", "id", "fresh", column).mapInArrow(run, "a long, b long")
+
 
-    blocks = _in_blocks(texts, "component", F.col("total"), BLOCK_SHINGLES)
-    return blocks.select("component", "low", "high", "id", "text").mapInArrow(verify, "a long, b long")
+def possibly_linked(counts: list[np.ndarray], percent: int, fresh: list[bool]) -> Union:
+    """Connect all sets whose finest common counts allow the similarity."""
+    union, groups, own = Union(len(counts)), min(map(len, counts)), np.array(fresh)
+    for a, b in CountTree(np.array([folded(c, groups) for c in counts]), percent).pairs():
+        for i, j in zip(a[own[a] | own[b]].tolist(), b[own[a] | own[b]].tolist()):
+            union.join(i, j)
+    return union
+
+
+def _verified_links(documents: DataFrame, sets: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that connect exactly the candidate sets whose similarity reaches the threshold, through others or not.
+
+    Fine count vectors, a fiftieth of the texts, rule out most candidates before any text moves.
+    """
+    possible = staged(_links_in_blocks(
+        _banded(candidates, sets, percent).join(sets.select("id", "fine"), "id"), "fine",
+        lambda counts, fresh: possibly_linked(counts, percent, fresh),
+        lambda counts: np.frombuffer(counts.as_py(), np.uint16).astype(np.int32)), "possible_links")
+    wanted = staged(_banded(possible, sets, percent).join(sets.select("id", "row_key"), "id"), "wanted")
+    texts = documents.select(_row_key(), "text").join(wanted, "row_key").dropDuplicates(["row_key", "place"])
+    return _links_in_blocks(texts, "text", lambda members, fresh: linked(members, percent, fresh),
+                            lambda text: shingles(text.as_py(), size))
 
 
 def _placed(documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -290,7 +356,7 @@ def _placed(documents: DataFrame, size: int, percent: int) -> DataFrame:
     with temporary_tables(documents.sparkSession):
         sketches = _sketches(documents, size, percent)
         sets = staged(sketches.where("n_shingles > 0").groupBy("node").agg(
-            F.min(F.struct("row_key", "n_shingles", "counts", "prefix")).alias("s"), F.count(F.lit(1)).alias("rows")).select(
+            F.min(F.struct("row_key", "n_shingles", "counts", "fine", "prefix", "common")).alias("s"), F.count(F.lit(1)).alias("rows")).select(
                 F.monotonically_increasing_id().alias("id"), "node", "rows", "s.*"), "sets")
         links = staged(_verified_links(documents, sets, _candidate_links(sets, percent), size, percent), "near_links")
         found = sets.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").select(
