@@ -16,11 +16,13 @@ _PARSE_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField(_CORRUPT
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
-# A field's name followed by a number with a fraction or an exponent.
-_DECIMAL_FIELD = (
-    r'(?<=[{,][ \t\n\r]{0,8})("[^"\\]*+(?:\\.[^"\\]*+)*+"[ \t\n\r]*+:[ \t\n\r]*+)'
-    r"(-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++))(?=[ \t\n\r]*+[,}])"
-)
+# A field with a number that has a fraction or an exponent.  Whole strings are passed over from where the
+# last match ended, so a quote never counts as the start of a name when it ends a text.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_COLON = r"[ \t\n\r]*+:[ \t\n\r]*+"
+_DECIMAL = r"-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++)(?=[ \t\n\r]*+[,}])"
+_DECIMAL_FIELD = rf'(?s)\G((?:[^"]*+{_TEXT}(?!{_COLON}{_DECIMAL}))*+[^"]*+{_TEXT}{_COLON})({_DECIMAL})'
+_MAY_HOLD_DECIMAL = r":[ \t\n\r]*+-?[0-9]++[.eE]"
 
 # JSON's whitespace characters (space, tab, line feed, carriage return).
 _JSON_SPACE = " \t\n\r"
@@ -53,7 +55,7 @@ def is_json_object(text: Column) -> Column:
 
 def with_literal_numbers(text: Column) -> Column:
     """Quote numbers such as ``1.50`` or ``1e3``, which the parser would otherwise rewrite when read as text."""
-    return F.regexp_replace(text, _DECIMAL_FIELD, '$1"$2"')
+    return F.when(text.rlike(_MAY_HOLD_DECIMAL), F.regexp_replace(text, _DECIMAL_FIELD, '$1"$2"')).otherwise(text)
 
 
 def event_time_from_millis(millis: Column | str = "timestamp") -> Column:

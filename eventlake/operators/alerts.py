@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.series import is_nan_safe
@@ -62,13 +62,37 @@ def mean_batch_time(samples: DataFrame) -> DataFrame:
     return avg_series(instant_values(samples, BATCH_TIME_METRIC), "mean_seconds")
 
 
-def alert_high_lag(samples: DataFrame, rule: AlertRule = HIGH_LAG) -> DataFrame:
-    """Summed lag of a consumer group above the threshold for the hold."""
-    lag = lag_by_group(samples)
+def lag_episodes(lag: DataFrame, rule: AlertRule = HIGH_LAG) -> DataFrame:
+    """Fired episodes per consumer group: its summed lag stays above the threshold for the hold."""
     flags = lag.select("consumergroup", "tick",
                        ((F.col("lag") > F.lit(rule.threshold)) & ~is_nan_safe(F.col("lag"))).alias("flag"))
+    return sustained(flags, ["consumergroup"], rule.hold)
+
+
+def lag_recovery(samples: DataFrame, healthy_below: float, rule: AlertRule = HIGH_LAG) -> DataFrame:
+    """For every fired lag episode its peak and the group's first healthy tick afterwards.
+
+    Every tick first learns the next healthy one of its group; an episode takes that
+    of its last tick.  A missing or NaN lag is no recovery.
+    """
+    lag = lag_by_group(samples)
+    later = Window.partitionBy("consumergroup").orderBy("tick").rowsBetween(1, Window.unboundedFollowing)
+    healthy = (F.col("lag") < healthy_below) & ~is_nan_safe(F.col("lag"))
+    ticks = lag.select(F.col("consumergroup").alias("of"), "tick", "lag",
+                       F.min(F.when(healthy, F.col("tick"))).over(later).alias("next_healthy"))
+    episodes = lag_episodes(lag, rule)
+    within = episodes.join(ticks, episodes["consumergroup"].eqNullSafe(ticks["of"])
+                           & F.col("tick").between(F.col("active_at"), F.col("last_true_at")))
+    found = within.groupBy("consumergroup", "active_at", "last_true_at").agg(
+        F.max("lag").alias("peak_lag"), F.max(F.struct("tick", "next_healthy"))["next_healthy"].alias("recovered_at"))
+    seconds = F.unix_seconds("recovered_at") - F.unix_seconds("active_at")
+    return found.withColumn("recovery_seconds", seconds)
+
+
+def alert_high_lag(samples: DataFrame, rule: AlertRule = HIGH_LAG) -> DataFrame:
+    """Summed lag of a consumer group above the threshold for the hold."""
     group = F.coalesce(F.col("consumergroup"), F.lit(""))
-    return sustained(flags, ["consumergroup"], rule.hold).select(
+    return lag_episodes(lag_by_group(samples), rule).select(
         F.lit(rule.name).alias("alert"),
         F.concat(F.lit("consumergroup="), group).alias("series"),
         F.lit(rule.severity).alias("severity"),

@@ -4,6 +4,7 @@ online lookup and (incremental) materialization of the online snapshot."""
 from __future__ import annotations
 
 import json
+import posixpath
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from eventlake.config import new_work_dir
 from eventlake.contract import USER_ACTIVITY_VIEW
 from eventlake.operators import features
 from eventlake.plans.common import FEATURE_REQUESTS, ONLINE_FEATURES, SILVER, load
-from eventlake.sources.tables import materialize_table, read_table, write_small_text
+from eventlake.sources.tables import materialize_table, read_small_texts, read_table, write_small_text
 
 SNAPSHOT_END = datetime(2024, 3, 4, tzinfo=timezone.utc)
 INCREMENT_END = datetime(2024, 3, 6, tzinfo=timezone.utc)
+END_MARKER = "_materialized_until.json"
 RANGE_END = datetime(2024, 3, 5, tzinfo=timezone.utc)
 
 _VIEW_COLS = "user_id, event_type, \"timestamp\", event_time, ingestion_timestamp, event_id"
@@ -49,6 +51,21 @@ SELECT {_VIEW_COLS} FROM (
 WHERE rn = 1
 """
 
+LATE_BACKFILL_SQL = f"""
+SELECT {_VIEW_COLS}, coalesce(ingestion_timestamp >= date_trunc('hour', event_time) + INTERVAL 1 HOUR, false) AS late FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC NULLS LAST,
+         ingestion_timestamp DESC NULLS LAST, event_id DESC NULLS LAST, event_type DESC NULLS LAST,
+         "timestamp" DESC NULLS LAST) AS rn
+  FROM (SELECT {_VIEW_COLS} FROM online_features
+        UNION ALL
+        SELECT {_VIEW_COLS} FROM ({FEATURE_VIEW_ROWS_SQL}) r WHERE EXISTS (
+          SELECT 1 FROM generate_series(1, 48) run(k)
+          WHERE r.ingestion_timestamp < TIMESTAMPTZ '2024-03-04 00:00:00+00' + to_hours(k)
+            AND r.event_time < TIMESTAMPTZ '2024-03-04 00:00:00+00' + to_hours(k)
+            AND r.event_time >= TIMESTAMPTZ '2024-03-03 00:00:00+00' + to_hours(k - 1))))
+WHERE rn = 1
+"""
+
 POINT_IN_TIME_SQL = f"""
 SELECT request_id, user_id, event_timestamp, event_type, "timestamp", feature_event_time FROM (
   SELECT r.request_id, r.user_id, r.event_timestamp, f.event_type, f."timestamp", f.event_time AS feature_event_time,
@@ -105,7 +122,7 @@ def latest_features_in_range(spark: SparkSession, base_dir: str, end: datetime =
 def write_snapshot(spark: SparkSession, snapshot: DataFrame, folder: str, end: datetime) -> DataFrame:
     """Write a snapshot to a new folder, record its end beside it, and return it as stored."""
     path = materialize_table(snapshot, f"{folder}/snapshot")
-    write_small_text(spark, f"{folder}/_materialized_until.json", json.dumps({"end": end.isoformat()}))
+    write_small_text(spark, f"{folder}/{END_MARKER}", json.dumps({"end": end.isoformat()}))
     return read_table(spark, path)
 
 
@@ -153,3 +170,52 @@ def feature_backfill_hourly(spark: SparkSession, base_dir: str, since: datetime
         rows = hourly.where(F.col("event_hour") == F.lit(label)).drop("event_hour")
         snapshot = materialize_step(spark, rows, snapshot, start, start + step, f"{root}/step={k:04d}")
     return snapshot
+
+
+def last_materialization(spark: SparkSession, root: str) -> tuple[datetime, DataFrame]:
+    """The end that the latest finished run under ``root`` recorded, and the snapshot it wrote."""
+    ends = {datetime.fromisoformat(json.loads(text)["end"]): posixpath.dirname(path)
+            for path, text in read_small_texts(spark, f"{root}/*/{END_MARKER}").items()}
+    if not ends:
+        raise FileNotFoundError(f"no run has finished under {root}")
+    end = max(ends)
+    return end, read_table(spark, f"{ends[end]}/snapshot")
+
+
+def stage_by_run(rows: DataFrame, since: datetime, step: timedelta, path: str) -> str:
+    """Write feature rows once, partitioned by ``run``: the number of the first run after ``since`` that can read them.
+
+    That is the first to end after both their event and their landing.  Later runs would
+    read them again only to keep what they have, so each run needs no folder but its own.
+    """
+    view = USER_ACTIVITY_VIEW
+    known = F.greatest(F.unix_micros(view.event_time), F.unix_micros(view.created), F.lit(int(since.timestamp()) * 1_000_000))
+    run = F.floor((known - F.lit(int(since.timestamp()) * 1_000_000)) / F.lit(int(step.total_seconds()) * 1_000_000)).cast("int")
+    staged = rows.where(F.col(view.created).isNotNull() & (F.col(view.event_time) >= F.lit(since - view.ttl))).withColumn("run", run)
+    staged.hint("rebalance", "run").write.partitionBy("run").mode("errorifexists").parquet(path)
+    return path
+
+
+def continue_materialization(spark: SparkSession, by_run: DataFrame, root: str, origin: datetime, step: timedelta) -> DataFrame:
+    """Fold what became known since the recorded end of the last run into its snapshot, and record the new end.
+
+    Events up to one TTL older than the last end still count, so those that landed after their hour was done are not lost.
+    """
+    since, snapshot = last_materialization(spark, root)
+    fresh = by_run.where(F.col("run") == (since - origin) // step)
+    folded = features.materialize_incremental(fresh, snapshot, since, since + step, overlap=USER_ACTIVITY_VIEW.ttl)
+    return write_snapshot(spark, folded, f"{root}/{(since + step).strftime('%Y%m%dT%H%M%S')}", since + step)
+
+
+def late_event_backfill(spark: SparkSession, base_dir: str, since: datetime = SNAPSHOT_END, runs: int = 48,
+                        step: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Hourly online features that also take in late events; ``late`` marks rows landed after their hour had ended."""
+    root = new_work_dir(spark, "online_features_late")
+    write_snapshot(spark, load(spark, base_dir, ONLINE_FEATURES), f"{root}/first", since)
+    rows = _rows(spark, base_dir)
+    by_run = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("run", T.IntegerType())])).parquet(
+        stage_by_run(rows, since, step, f"{root}/by_run/rows"))
+    for _ in range(runs):
+        snapshot = continue_materialization(spark, by_run, root, since, step)
+    hour_end = F.date_trunc("hour", "event_time") + F.expr("INTERVAL 1 HOUR")
+    return snapshot.withColumn("late", F.coalesce(F.col("ingestion_timestamp") >= hour_end, F.lit(False)))

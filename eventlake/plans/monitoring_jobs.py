@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.config import DEFAULTS
 from eventlake.functions.series import is_nan_safe
 from eventlake.operators import alerts, timeseries
 from eventlake.plans.common import METRIC_SAMPLES, load
@@ -124,6 +125,17 @@ FROM ({_episodes_sql(f"SELECT consumergroup, tick, lag > 50000 AND NOT isnan(lag
                      "consumergroup", 2)})
 """
 
+LAG_RECOVERY_SQL = f"""
+WITH lag AS ({LAG_SUM_SQL}),
+e AS ({_episodes_sql("SELECT consumergroup, tick, lag > 50000 AND NOT isnan(lag) AS flag FROM lag", "consumergroup", 2)}),
+r AS (SELECT consumergroup, active_at, last_true_at,
+        (SELECT max(lag) FROM lag l WHERE l.consumergroup IS NOT DISTINCT FROM e.consumergroup
+           AND l.tick BETWEEN e.active_at AND e.last_true_at) AS peak_lag,
+        (SELECT min(tick) FROM lag l WHERE l.consumergroup IS NOT DISTINCT FROM e.consumergroup
+           AND l.tick > e.last_true_at AND l.lag < 1000) AS recovered_at FROM e)
+SELECT *, CAST(epoch(recovered_at) - epoch(active_at) AS BIGINT) AS recovery_seconds FROM r
+"""
+
 SLOW_BATCH_ALERT_SQL = f"""
 SELECT 'SparkHighProcessingTime' AS alert, '' AS series, 'warning' AS severity,
        'High Spark processing time' AS summary, active_at, fired_at, last_true_at
@@ -225,6 +237,11 @@ def high_lag_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.alert_high_lag(_samples(spark, base_dir))
 
 
+def lag_recovery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How high the backlog of every fired lag alert rose and how long until the group's lag met its SLA again."""
+    return alerts.lag_recovery(_samples(spark, base_dir), healthy_below=DEFAULTS.max_kafka_lag)
+
+
 def slow_batch_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fired episodes of mean batch time above 30 seconds for five minutes."""
     return alerts.alert_slow_batches(_samples(spark, base_dir))

@@ -85,8 +85,19 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> str:
     return path
 
 
-def read_small_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r[0] for r in spark.read.text(path).collect())
+def read_small_texts(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The small text files that match a glob pattern, by path; they may be hidden from table readers."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    texts = {}
+    for status in fs.globStatus(place) or []:
+        stream = fs.open(status.getPath())
+        try:
+            texts[status.getPath().toString()] = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+    return texts
 
 
 def materialize_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:

@@ -40,6 +40,9 @@ SQL_CASES = {
     "online_lookup": (fj.online_feature_lookup, fj.ONLINE_LOOKUP_SQL),
     "latest_in_range": (fj.latest_features_in_range, fj.LATEST_IN_RANGE_SQL),
     "materialize": (fj.feature_materialize_incremental, fj.MATERIALIZE_INCREMENTAL_SQL),
+    "late_backfill": (fj.late_event_backfill, fj.LATE_BACKFILL_SQL),
+    "feature_push": (st.streaming_feature_push, st.FEATURE_PUSH_SQL),
+    "lag_recovery": (mj.lag_recovery_report, mj.LAG_RECOVERY_SQL),
     "instant_values": (mj.instant_series_values, mj.INSTANT_VALUES_SQL),
     "lag_sum": (mj.lag_sum_by_group, mj.LAG_SUM_SQL),
     "lag_by_partition": (mj.consumer_lag_by_partition, mj.LAG_BY_PARTITION_SQL),
