@@ -52,6 +52,10 @@ _CLOSED_BY_NEXT = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "
 _OUTER = frozenset("html body article main".split())
 # Fixed text is the template's once so many different pages repeat it.
 TEMPLATE_PAGES = 3
+# Elements that hold an article's own words: many articles have a heading "Summary", and none is a template's for that.
+_WORDING = frozenset("h1 h2 h3 h4 h5 h6 p dt dd th td pre blockquote caption figcaption summary".split())
+# Deeper places are named by their outermost and innermost steps and what marks an article or aside between them.
+DEEPEST = 64
 
 
 def _step(tag: str, attributes: str, inside: bool) -> str:
@@ -65,6 +69,14 @@ def _step(tag: str, attributes: str, inside: bool) -> str:
     return f"{tag}!" if tag in ASIDE or words & ASIDE_WORDS or header else tag
 
 
+def _place(steps: list[str]) -> str:
+    if len(steps) > DEEPEST:
+        half = DEEPEST // 2
+        between = {s for s in set(steps[half:-half]) if s.endswith("!") or s in ("article", "main")}
+        steps = [*steps[:half], *sorted(between), *steps[-half:]]
+    return "/" + "/".join(steps)
+
+
 def blocks(page: str | None) -> Iterator[tuple[str, str]]:
     """The page's blocks of text in order, each with its place, such as ``/html/body/article/p``."""
     open_: list[str] = []
@@ -74,7 +86,7 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
         body = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if body:
-            yield "/" + "/".join(open_), body
+            yield _place(open_), body
 
     for match in _TOKEN.finditer(page or ""):
         raw, closing, tag, attributes, words = match.groups()
@@ -87,8 +99,8 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
             if tag not in BLOCKS:
                 continue
             yield from ended()
-            names = [s.rstrip("!") for s in open_]
             if closing:
+                names = [s.rstrip("!") for s in open_]
                 if tag in names:
                     del open_[len(names) - 1 - names[::-1].index(tag):]
                 continue
@@ -98,7 +110,7 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
                 while open_ and open_[-1].endswith("!") and not any("article" in s or "main" in s for s in open_):
                     open_.pop()
             if tag not in _VOID:
-                open_.append(_step(tag, attributes, any(s in ("article", "main") for s in open_)))
+                open_.append(_step(tag, attributes, "article" in open_ or "main" in open_))
     yield from ended()
 
 
@@ -160,8 +172,12 @@ class Wrapper:
                         f"{'?' if p.optional else ''}" for p in self.places)
 
     def article_places(self) -> list[str]:
-        """Places inside an article or main element and not in an aside that hold more than the template's text."""
-        return [p.path for p in self.places if _in_article(p.path) and "!" not in p.path and not p.is_template()]
+        """Places inside an article or main element and not in an aside that hold more than the template's text.
+
+        Repeated headings and paragraphs are still the articles' own.
+        """
+        return [p.path for p in self.places if _in_article(p.path) and "!" not in p.path
+                and (p.path.rpartition("/")[2] in _WORDING or not p.is_template())]
 
     def open_places(self) -> list[str]:
         """For pages without such an element: places outside asides that hold more than the template's text."""

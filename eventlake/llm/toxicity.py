@@ -27,6 +27,7 @@ CONTEXT_WORDS = 6
 DECISION, CLEAN_COST = 0.3, 4
 QUOTED_WEIGHT, FUZZY_WEIGHT = 0.25, 0.8
 _QUOTES = "\"“”„«»"
+_QUOTED = re.compile(f"[{_QUOTES}][^{_QUOTES}\n]{{1,200}}[{_QUOTES}]")
 # Words that report what somebody else said.
 REPORTING = frozenset("said says say wrote writes called calls quote quoted quotes quoting word term insult "
                       "slur shouted reported comment".split())
@@ -96,6 +97,8 @@ class LexiconTrie:
 
 # The share of toxic texts among those that hold a term, were both kinds equally many, from which it counts as abusive.
 PURITY = 0.8
+# With this share of its uses in toxic texts, a term counts in full although clean texts use it too.
+DECISIVE = 0.97
 
 
 @dataclass(frozen=True)
@@ -167,7 +170,8 @@ def learn_lexicon(examples: list[tuple[str, int]], purity: float = PURITY) -> di
     them by chance.  A stem gives way to a longer one that covers nearly the same
     texts.  Terms are taken in order of the toxic texts that no earlier term
     explains, until the next would explain too few.  Terms that
-    also turn up in clean texts get a weight that only repetition makes count.
+    clean texts use too, other than in quotation, get a weight that only repetition
+    makes count; a single clean use among many toxic ones changes nothing.
     """
     toxic = [text for text, label in examples if label == 1]
     clean = [text for text, label in examples if label == 0]
@@ -176,7 +180,7 @@ def learn_lexicon(examples: list[tuple[str, int]], purity: float = PURITY) -> di
     seen = {t: n for t, n in _holders(toxic).items() if n > 1}
     least = int(np.ceil((np.log(len(seen) + 1) + 3) / np.log((len(toxic) + len(clean)) / len(toxic))))
     seen = {t: n for t, n in seen.items() if n >= least}
-    others = _holders(clean, seen.keys())
+    others = _holders([_QUOTED.sub(" ", text) for text in clean], seen.keys())
     share = {t: n / (n + others[t] * len(toxic) / len(clean)) for t, n in seen.items()}
     pure = {t for t in seen if share[t] >= purity}
     longer: Counter = Counter()
@@ -201,7 +205,7 @@ def learn_lexicon(examples: list[tuple[str, int]], purity: float = PURITY) -> di
     chosen |= {t for t in closed if seen[t] >= 0.05 * len(toxic) and not others[t]}
     times = [[_occurrences(text, chosen) for text in texts] for texts in (toxic, clean)]
     return {t: _repeated_weight([n[t] for n in times[0]], [n[t] for n in times[1]])
-            if others[t] else seen[t] / (seen[t] + 1) for t in chosen}
+            if share[t] < DECISIVE else seen[t] / (seen[t] + 1) for t in chosen}
 
 
 def _occurrences(text: str, terms: set[str]) -> Counter:
@@ -231,9 +235,8 @@ def learn_trie(examples: list[tuple[str, int]]) -> LexiconTrie:
     def is_innocent(word: str) -> bool:
         if word in trie.words:
             return False
-        if word.startswith(trie.stem_starts or ("\0",)):
-            return toxic[word] < PURITY * (toxic[word] + clean[word] * ratio)
-        return trie.weight(word) > 0
+        known = word.startswith(trie.stem_starts or ("\0",)) or trie.weight(word) > 0
+        return known and toxic[word] < PURITY * (toxic[word] + clean[word] * ratio)
 
     return LexiconTrie(terms, frozenset(filter(is_innocent, clean)))
 
