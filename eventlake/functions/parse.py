@@ -18,10 +18,10 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "a
 
 # A field with a number that has a fraction or an exponent.  Whole strings are passed over from where the
 # last match ended, so a quote never counts as the start of a name when it ends a text.
-_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_COLON = r"[ \t\n\r]*+:[ \t\n\r]*+"
+JSON_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+JSON_COLON = r"[ \t\n\r]*+:[ \t\n\r]*+"
 _DECIMAL = r"-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++)(?=[ \t\n\r]*+[,}])"
-_DECIMAL_FIELD = rf'(?s)\G((?:[^"]*+{_TEXT}(?!{_COLON}{_DECIMAL}))*+[^"]*+{_TEXT}{_COLON})({_DECIMAL})'
+_DECIMAL_FIELD = rf'(?s)\G((?:[^"]*+{JSON_TEXT}(?!{JSON_COLON}{_DECIMAL}))*+[^"]*+{JSON_TEXT}{JSON_COLON})({_DECIMAL})'
 _MAY_HOLD_DECIMAL = r":[ \t\n\r]*+-?[0-9]++[.eE]"
 
 # JSON's whitespace characters (space, tab, line feed, carriage return).

@@ -49,3 +49,26 @@ def weekly_retention(events: DataFrame, start: datetime, end: datetime) -> DataF
         F.count(F.lit(1)).alias("users"))
     size = F.max(F.when(F.col("week_number") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
     return counts.withColumn("retention", F.col("users") / size)
+
+
+def conversion_funnel(events: DataFrame) -> DataFrame:
+    """Per day: users who viewed, who then clicked, and who then bought, all within 24 hours of the day's first view.
+
+    Each event meets at most two entries of its user, today's and yesterday's, and only aggregates remain of it.
+    """
+    known = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "user_id", "event_type", "event_time", F.to_date("event_time").alias("day"))
+    entries = known.where(F.col("event_type") == "view").groupBy("user_id", "day").agg(F.min("event_time").alias("viewed"))
+
+    def first_after(steps: DataFrame, event_type: str, after: str, name: str) -> DataFrame:
+        later = known.where(F.col("event_type") == event_type).select(
+            "user_id", "event_time", F.explode(F.array("day", F.date_sub("day", 1))).alias("day"))
+        found = later.join(steps, ["user_id", "day"]).where(
+            (F.col("event_time") > F.col(after)) & (F.col("event_time") <= F.col("viewed") + F.expr("INTERVAL 24 HOURS")))
+        return steps.join(found.groupBy("user_id", "day").agg(F.min("event_time").alias(name)), ["user_id", "day"], "left")
+
+    steps = first_after(first_after(entries, "click", "viewed", "clicked"), "purchase", "clicked", "bought")
+    micros = F.sum(F.unix_micros("bought") - F.unix_micros("viewed"))
+    return steps.groupBy("day").agg(
+        F.count("viewed").alias("viewers"), F.count("clicked").alias("clickers"), F.count("bought").alias("buyers"),
+        (micros / F.count("bought") / F.lit(1_000_000.0)).alias("mean_seconds"))

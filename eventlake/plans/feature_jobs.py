@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from eventlake.config import new_work_dir
 from eventlake.contract import USER_ACTIVITY_VIEW
+from eventlake.operators.activity import activity_counts
 from eventlake.operators import features
 from eventlake.plans.common import FEATURE_REQUESTS, ONLINE_FEATURES, SILVER, load
 from eventlake.sources.tables import materialize_table, read_small_texts, read_table, write_small_text
@@ -219,3 +220,20 @@ def late_event_backfill(spark: SparkSession, base_dir: str, since: datetime = SN
         snapshot = continue_materialization(spark, by_run, root, since, step)
     hour_end = F.date_trunc("hour", "event_time") + F.expr("INTERVAL 1 HOUR")
     return snapshot.withColumn("late", F.coalesce(F.col("ingestion_timestamp") >= hour_end, F.lit(False)))
+
+
+ACTIVITY_SQL = """
+SELECT request_id, r.user_id, event_timestamp,
+       count(*) FILTER (event_time >= event_timestamp - INTERVAL 1 HOUR) AS events_1h,
+       count(*) FILTER (event_time >= event_timestamp - INTERVAL 24 HOUR) AS events_1d, count(event_time) AS events_7d,
+       count(*) FILTER (event_type = 'purchase') AS purchases_7d
+FROM (SELECT *, row_number() OVER () AS n FROM feature_requests) r LEFT JOIN silver_events s
+  ON s.user_id = r.user_id AND event_time BETWEEN event_timestamp - INTERVAL 168 HOUR AND event_timestamp
+GROUP BY n, request_id, r.user_id, event_timestamp
+"""
+
+
+def activity_window_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training set of activity counts: every request with its user's events of the last hour, day and week."""
+    requests = load(spark, base_dir, FEATURE_REQUESTS).select("request_id", "user_id", "event_timestamp")
+    return activity_counts(requests, load(spark, base_dir, SILVER))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlake.config import new_work_dir
 from eventlake.contract import SILVER_COLUMNS
 from eventlake.functions.parse import with_ingestion_time
-from eventlake.operators import topic_profile, validation
+from eventlake.operators import delivery_audit, payload_profile, topic_profile, validation
 from eventlake.operators.dedupe import DELIVERY_ORDER, dedupe, insert_missing
 from eventlake.plans.common import SILVER, TOPIC, load
 from eventlake.sources import avro as avro_files
@@ -248,3 +248,41 @@ def silver_rebuild_from_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'silver_rebuild')}/silver"
     materialize_table(rebuild_silver(parsed_topic(spark, base_dir)), path)
     return read_table(spark, path)
+
+
+DELIVERY_AUDIT_SQL = f"""
+WITH d AS (SELECT p.*, t."timestamp" AS broker_timestamp FROM ({PARSE_PAYLOADS_SQL}) p
+             JOIN topic_records t USING (partition, "offset") WHERE event_id IS NOT NULL),
+s AS (SELECT event_id, count(*) AS silver_rows, any_value(row(user_id, event_type, "timestamp", list_sort(map_entries(metadata)))::VARCHAR) AS held
+      FROM silver_events WHERE event_id IS NOT NULL GROUP BY 1),
+a AS (SELECT d.event_id, count(*) AS deliveries, coalesce(max(silver_rows), 0) AS silver_rows, min(broker_timestamp) AS first,
+             bool_or(row(user_id, event_type, d."timestamp", list_sort(map_entries(metadata)))::VARCHAR = held) AS unchanged
+      FROM d LEFT JOIN s ON s.event_id = d.event_id GROUP BY 1)
+SELECT * FROM (SELECT event_id, CASE WHEN silver_rows = 0 THEN 'missing' WHEN silver_rows > 1 THEN 'repeated' WHEN NOT unchanged THEN 'altered' END AS problem,
+       deliveries, silver_rows FROM a WHERE first < TIMESTAMPTZ '2024-03-06 00:00:00+00') WHERE problem IS NOT NULL
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH own AS (SELECT broker_timestamp AS seen, false AS in_metadata, e.key AS field, e.type AS t
+             FROM ({PARSED_TOPIC_SQL.replace("SELECT partition,", "SELECT j, partition,", 1)}) p, json_each(p.j) e),
+inner_ AS (SELECT broker_timestamp AS seen, true AS in_metadata, e.key AS field, e.type AS t
+           FROM ({PARSED_TOPIC_SQL.replace("SELECT partition,", "SELECT j, partition,", 1)}) p, json_each(p.j -> 'metadata') e
+           WHERE json_type(p.j -> 'metadata') = 'OBJECT'),
+f AS (SELECT seen, in_metadata, field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+        WHEN 'DOUBLE' THEN 'number' ELSE lower(t) END AS json_type FROM (FROM own UNION ALL FROM inner_))
+SELECT in_metadata, field, json_type, count(*) AS records, min(seen) AS first_seen, max(seen) AS last_seen,
+       CASE WHEN in_metadata THEN json_type = 'string' ELSE (field, json_type) IN (('event_id', 'string'), ('user_id', 'string'),
+         ('event_type', 'string'), ('timestamp', 'integer'), ('metadata', 'object')) END AS expected
+FROM f GROUP BY ALL
+"""
+
+
+def exactly_once_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered events that silver lacks, holds more than once or holds with other content."""
+    parsed = topic_profile.parse_topic(load(spark, base_dir, TOPIC))
+    return delivery_audit.broken_deliveries(parsed, load(spark, base_dir, SILVER), SILVER_END)
+
+
+def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Field names and value types that producers really send, against the event contract."""
+    return payload_profile.payload_fields(load(spark, base_dir, TOPIC))

@@ -35,6 +35,17 @@ SELECT cohort_week, week_number, users,
 FROM n
 """
 
+CONVERSION_FUNNEL_SQL = """
+WITH e AS (SELECT user_id, event_type, event_time AS t FROM silver_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+v AS (SELECT user_id, CAST(t AS DATE) AS day, min(t) AS v FROM e WHERE event_type = 'view' GROUP BY 1, 2),
+c AS (SELECT v.user_id, day, v, min(t) AS c FROM v LEFT JOIN e ON e.user_id = v.user_id AND event_type = 'click'
+        AND t > v AND t <= v + INTERVAL 24 HOUR GROUP BY 1, 2, 3),
+p AS (SELECT c.user_id, day, v, c, min(t) AS p FROM c LEFT JOIN e ON e.user_id = c.user_id AND event_type = 'purchase'
+        AND t > c AND t <= v + INTERVAL 24 HOUR GROUP BY 1, 2, 3, 4)
+SELECT day, count(*) AS viewers, count(c) AS clickers, count(p) AS buyers, sum(epoch_us(p) - epoch_us(v)) / count(p) / 1e6 AS mean_seconds
+FROM p GROUP BY day
+"""
+
 
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits of every user, separated by half an hour without events, with the purchases made in each."""
@@ -44,3 +55,8 @@ def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each weekly cohort that is still active in later weeks."""
     return visits.weekly_retention(load(spark, base_dir, SILVER), COVERED_FROM, COVERED_UNTIL)
+
+
+def conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each day's viewing users click and then buy within a day, and how fast they buy."""
+    return visits.conversion_funnel(load(spark, base_dir, SILVER))

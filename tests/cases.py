@@ -66,6 +66,10 @@ SQL_CASES = {
     "hourly_refresh": (hourly.hourly_batch_refresh, hourly.HOURLY_REFRESH_SQL),
     "sessions": (visit_jobs.user_sessions, visit_jobs.USER_SESSIONS_SQL),
     "retention": (visit_jobs.weekly_user_retention, visit_jobs.WEEKLY_RETENTION_SQL),
+    "funnel": (visit_jobs.conversion_funnel, visit_jobs.CONVERSION_FUNNEL_SQL),
+    "activity": (fj.activity_window_features, fj.ACTIVITY_SQL),
+    "delivery_audit": (tj.exactly_once_audit, tj.DELIVERY_AUDIT_SQL),
+    "schema_drift": (tj.schema_drift_report, tj.SCHEMA_DRIFT_SQL),
     "maintenance": (maintenance.daily_table_maintenance, maintenance.MAINTENANCE_COUNTS_SQL),
     "gold_stream": (st.gold_window_stream, st.GOLD_WINDOWS_SQL),
     "gold_stream_deduped": (st.gold_window_stream_deduped, st.GOLD_WINDOWS_DEDUPED_SQL),
