@@ -117,7 +117,7 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, view: FeatureVi
     # Same total order as ``_newness``: the view's order, then the features.
     order_cols = [c for c in view.order_columns + list(view.features) if c != view.event_time]
     order_cols = list(dict.fromkeys(order_cols))
-    own_rows = feats.join(keyed.select(key, "_b").distinct(), [key, "_b"], "left_semi")
+    own_rows = feats.join(keyed.select(key, "_b").distinct().hint("merge"), [key, "_b"], "left_semi")
     feature_side = own_rows.select(
         key, "_b", F.col(view.event_time).alias("_t"), F.lit(0).alias("_kind"),
         *[F.col(c).alias(f"_o_{c}") for c in order_cols],
@@ -142,13 +142,15 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, view: FeatureVi
         .select(entity_key, key, F.col("_t").alias(entity_time), "_cand")
     )
 
-    # Earlier buckets: newest row per (entity, bucket), reached by an equi-join.
+    # Earlier buckets: newest row per (entity, bucket), reached by an equi-join.  Both sides
+    # shuffle: Spark judges the reached buckets by the size of the entity rows, many times
+    # too small, and would broadcast them all through the driver.
     newest = feats.groupBy(key, "_b").agg(F.max_by(feature_struct, _newness(view)).alias("_cand"))
     reached = keyed.select(
         entity_key, key, entity_time,
         F.explode(F.sequence(F.col("_b") - F.lit(reach), F.col("_b") - F.lit(1))).alias("_b"),
     )
-    earlier = reached.join(newest, [key, "_b"]).where(
+    earlier = reached.hint("merge").join(newest, [key, "_b"]).where(
         _micros(F.col(f"_cand.{view.event_time}")) >= _micros(F.col(entity_time)) - F.lit(ttl_us)
     ).select(entity_key, key, entity_time, "_cand")
 

@@ -40,6 +40,13 @@ def test_point_in_time_join_has_no_nested_loops_or_python(spark):
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
+def test_point_in_time_join_never_broadcasts_the_hours_that_requests_reach(spark):
+    lines = plan(feature_jobs.point_in_time_features(spark, data_dir("sf0.001"))).splitlines()
+    reached = next(i for i, line in enumerate(lines) if "Generate explode(sequence(" in line)
+    above = next(line for line in lines[reached::-1] if "Exchange" in line)  # what takes the exploded rows
+    assert "Exchange hashpartitioning" in above and "Broadcast" not in above
+
+
 def test_alert_rules_stay_in_the_jvm(spark):
     text = plan(monitoring_jobs.alert_rules_evaluation(spark, data_dir("sf0.001")))
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
