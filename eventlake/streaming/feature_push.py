@@ -45,10 +45,16 @@ class OnlineTable:
 
 
 class FeaturePushSink:
-    """``foreachBatch`` writer of parsed events to the pushes of an online table."""
+    """``foreachBatch`` writer of parsed events to the pushes of an online table.
 
-    def __init__(self, table: OnlineTable):
+    Where triggers are capped, ``tasks`` names how many handle one: with a single task
+    nothing is shuffled and a trigger leaves one file.
+    """
+
+    def __init__(self, table: OnlineTable, tasks: int | None = None):
         self.table = table
+        self.tasks = tasks
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        newest_events(batch).write.mode("overwrite").parquet(batch_folder(batch.sparkSession, self.table.pushes, batch_id))
+        rows = batch.coalesce(self.tasks) if self.tasks else batch
+        newest_events(rows).write.mode("overwrite").parquet(batch_folder(batch.sparkSession, self.table.pushes, batch_id))
