@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.config import bound_text_batches
 from eventlake.llm.decontaminate import remove_contamination
 from eventlake.llm.jobs import GOOD_FROM, SHARDS
 from eventlake.llm.mixing import mixed_documents
@@ -25,6 +26,7 @@ MOST_COVERED = 0.1
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the compression classifier takes for bad; it learns from all labels."""
+    bound_text_batches(spark)
     scorer = train_quality(docs, read_table(spark, table_path(sf_dir, "labels")))
     score = free_name(docs, "_score")
     return score_quality(docs, scorer, score).where(F.col(score) >= GOOD_FROM).drop(score)
@@ -32,11 +34,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
+    bound_text_batches(spark)
     return keep_one_of_each(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts; documents made of them by more than a tenth go."""
+    bound_text_batches(spark)
     clean = remove_contamination(docs, read_table(spark, table_path(sf_dir, "benchmark")), max_coverage=MOST_COVERED)
     return clean.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType))
 
