@@ -29,6 +29,7 @@ FANOUT = 16
 ORDER_BUCKETS = 1 << 20
 BLOCK_POINTS = 8192
 BLOCK_SHINGLES = 4_000_000
+FILTER_WORDS = 1 << 20
 _STEP, _FINISH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -231,6 +232,21 @@ def _row_key() -> Column:
     return F.struct(F.xxhash64("doc_id", "text").alias("x"), F.xxhash64(F.lit(1), "doc_id", "text").alias("y")).alias("row_key")
 
 
+def _without_most_others(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out most ``rows`` whose ``row_key`` is not among ``keys``, so that a join does not move them.
+
+    Each key sets one bit in a table of fixed size, and a row stays when its key's bit is set.
+    """
+    word, bit = F.pmod("row_key.x", F.lit(FILTER_WORDS)), F.pmod("row_key.y", F.lit(64))
+    found = keys.select(word.alias("word"), bit.alias("bit")).distinct().groupBy("word").agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit AS int))")).alias("bits")).toArrow()
+    table = np.zeros(FILTER_WORDS, np.int64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+    held = F.pandas_udf(lambda words, bits: pd.Series((shared.value[words.to_numpy()] >> bits.to_numpy()) & 1 == 1), "boolean")
+    return rows.where(held(word, bit))
+
+
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """``token``, ``id`` and ``members`` for leading shingles that several sets share.
 
@@ -346,7 +362,7 @@ def _verified_links(documents: DataFrame, sets: DataFrame, candidates: DataFrame
         lambda counts, fresh: possibly_linked(counts, percent, fresh),
         lambda counts: np.frombuffer(counts.as_py(), np.uint16).astype(np.int32)), "possible_links")
     wanted = staged(_banded(possible, sets, percent).join(sets.select("id", "row_key"), "id"), "wanted")
-    texts = documents.select(_row_key(), "text").join(wanted, "row_key").dropDuplicates(["row_key", "place"])
+    texts = _without_most_others(documents.select(_row_key(), "text"), wanted).join(wanted, "row_key").dropDuplicates(["row_key", "place"])
     return _links_in_blocks(texts, "text", lambda members, fresh: linked(members, percent, fresh),
                             lambda text: shingles(text.as_py(), size))
 

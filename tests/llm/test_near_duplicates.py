@@ -35,3 +35,11 @@ def test_empty_table_and_clashing_columns(documents):
     assert kept.columns == df.columns and [r["doc_id"] for r in kept.collect()] == [1]
     assert ngram_join.keep_one_of_each(df.limit(0)).count() == 0
     assert ngram_join.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_few_rows_without_a_wanted_key_reach_a_join(documents):
+    rows = documents([(i, f"text {i}") for i in range(3000)]).select("doc_id", ngram_join._row_key())
+    wanted = rows.where("doc_id % 10 = 0").select("row_key")
+    left = {r["doc_id"] for r in ngram_join._without_most_others(rows, wanted).collect()}
+    assert left >= set(range(0, 3000, 10)) and len(left) < 310
+    assert ngram_join._without_most_others(rows, wanted.limit(0)).count() == 0
