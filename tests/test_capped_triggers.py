@@ -4,7 +4,7 @@ import glob
 
 from eventlake.plans.streaming_jobs import AVAILABLE_NOW
 from eventlake.streaming.feature_push import FeaturePushSink, OnlineTable
-from eventlake.streaming.job import StreamingConfig, parsed_event_stream, start_silver
+from eventlake.streaming.job import StreamingConfig, drain, parsed_event_stream, start_gold, start_silver
 from eventlake.streaming.silver import SilverTable
 from eventlake.streaming.sources import land_in_capped_files
 from test_streaming import _write_batches
@@ -35,6 +35,27 @@ def test_silver_state_does_not_take_the_partitions_of_whole_tables(spark, tmp_pa
     assert config.silver.landed(spark).count() == 3
 
 
+def test_gold_state_beside_silver_does_not_take_the_partitions_of_whole_tables(spark, tmp_path):
+    (tmp_path / "topic").mkdir()
+    _write_batches(spark, str(tmp_path / "topic"), [[30, 40, 3600]])
+    config = StreamingConfig(source=str(tmp_path / "topic"), silver=SilverTable(str(tmp_path / "silver")),
+                             gold_path=str(tmp_path / "gold"), checkpoint_root=str(tmp_path / "checkpoints"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        query = start_gold(parsed_event_stream(spark, config, capped=False), config)
+        try:
+            drain(query)
+        finally:
+            query.stop()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress if p["numInputRows"]}
+    assert partitions == {max(8, spark.sparkContext.defaultParallelism)}
+    assert [r["count"] for r in spark.read.parquet(config.gold_path).collect()] == [2]
+
+
 def test_a_capped_push_leaves_one_file(spark, tmp_path):
     rows = spark.range(40).repartition(4).selectExpr(
         "concat('u', id % 20) AS user_id", "'view' AS event_type", "id AS timestamp",
